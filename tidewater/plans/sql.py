@@ -117,3 +117,314 @@ MART_REPOS_PER_LANGUAGE_SQL = STAGED_CTE + WINDOW_CTE + REPOS_PER_LANGUAGE_BODY
 MART_DAILY_ACTIVITY_SQL = STAGED_CTE + WINDOW_CTE + DAILY_ACTIVITY_BODY
 MART_REPOS_PER_LANGUAGE_APPEND_SQL = STAGED_APPEND_CTE + WINDOW_CTE + REPOS_PER_LANGUAGE_BODY
 MART_DAILY_ACTIVITY_APPEND_SQL = STAGED_APPEND_CTE + WINDOW_CTE + DAILY_ACTIVITY_BODY
+
+# Versions of an id: updated_at, then load id as a number, then row id.
+HISTORY_WINDOW = """(PARTITION BY id ORDER BY updated_at ASC NULLS FIRST,
+                    CAST(_load_id AS DECIMAL(38, 10)) ASC NULLS FIRST,
+                    _row_id ASC NULLS FIRST)"""
+
+REPO_VERSION_HISTORY_SQL = COMMITTED_RAW_CTE + f"""
+SELECT id,
+       CAST(row_number() OVER w AS INTEGER) AS version_no,
+       _row_id, _load_id,
+       updated_at AS valid_from,
+       lead(updated_at) OVER w AS valid_to,
+       stargazers_count,
+       row_number() OVER w = count(*) OVER (PARTITION BY id) AS is_current
+FROM raw_rows
+WINDOW w AS {HISTORY_WINDOW}
+"""
+
+STAR_GROWTH_BETWEEN_VERSIONS_SQL = COMMITTED_RAW_CTE + f""",
+v AS (
+    SELECT id,
+           CAST(row_number() OVER w AS INTEGER) AS version_no,
+           lag(stargazers_count) OVER w AS prev_stars,
+           stargazers_count AS stars,
+           forks_count - lag(forks_count) OVER w AS fork_delta,
+           (epoch_us(updated_at) - lag(epoch_us(updated_at)) OVER w) / 3600000000.0 AS hours_between
+    FROM raw_rows
+    WINDOW w AS {HISTORY_WINDOW}
+)
+SELECT id, version_no, prev_stars, stars, stars - prev_stars AS star_delta, fork_delta, hours_between
+FROM v WHERE version_no > 1
+"""
+
+LANGUAGE_CHANGES_SQL = f"""
+WITH r AS (
+    SELECT * FROM raw_repos
+    WHERE _load_id IN (SELECT load_id FROM load_ledger)
+    QUALIFY row_number() OVER (PARTITION BY _row_id ORDER BY _load_id) = 1
+),
+v AS (
+    SELECT id, _row_id, updated_at, language,
+           lag(language) OVER w AS old_language,
+           row_number() OVER w AS n
+    FROM r
+    WINDOW w AS {HISTORY_WINDOW}
+)
+SELECT id, _row_id, updated_at AS changed_at, old_language, language AS new_language
+FROM v WHERE n > 1 AND old_language IS DISTINCT FROM language
+"""
+
+REPEATED_VERSIONS_SQL = COMMITTED_RAW_CTE + """
+SELECT id, updated_at,
+       count(DISTINCT _load_id) AS loads,
+       count(*) AS rows,
+       count(DISTINCT struct_pack(n := name, s := stargazers_count, f := forks_count)) = 1 AS same_content
+FROM raw_rows
+GROUP BY id, updated_at
+HAVING count(*) > 1
+"""
+
+LATE_ROWS_REPORT_SQL = COMMITTED_RAW_CTE + """,
+r AS (SELECT * FROM raw_rows WHERE owner__login IS NOT NULL),
+per_load AS (
+    SELECT owner__login AS src, _load_id, CAST(_load_id AS DECIMAL(38, 10)) AS ln,
+           max(updated_at) AS mx
+    FROM r GROUP BY ALL
+),
+prior AS (
+    SELECT a.src, a._load_id,
+           (SELECT max(b.mx) FROM per_load b WHERE b.src = a.src AND b.ln < a.ln) AS prior_cursor
+    FROM per_load a
+)
+SELECT r._row_id, r._load_id, r.id, r.owner__login AS source, r.updated_at, p.prior_cursor
+FROM r JOIN prior p ON r.owner__login = p.src AND r._load_id = p._load_id
+WHERE r.updated_at < p.prior_cursor
+"""
+
+SNAPSHOT_AS_OF_SQL = """
+WITH raw_all AS (
+    SELECT * FROM raw_repos UNION ALL BY NAME SELECT * FROM raw_repos_early
+),
+visible AS (
+    SELECT * FROM raw_all
+    WHERE _load_id IN (
+        SELECT load_id FROM load_ledger WHERE inserted_at <= TIMESTAMPTZ '2025-07-01 00:00:00+00'
+    )
+)
+SELECT id, _row_id, _load_id, updated_at, name, CAST(stargazers_count AS BIGINT) AS stargazers_count
+FROM visible
+QUALIFY row_number() OVER (
+    PARTITION BY id
+    ORDER BY updated_at DESC NULLS LAST, CAST(_load_id AS DECIMAL(38, 10)) DESC NULLS LAST, _row_id
+) = 1
+"""
+
+REPO_UPDATE_SESSIONS_SQL = COMMITTED_RAW_CTE + """,
+t AS (SELECT id, updated_at FROM raw_rows WHERE updated_at IS NOT NULL),
+g AS (
+    SELECT id, updated_at,
+           CASE WHEN lag(updated_at) OVER w IS NULL
+                  OR epoch_us(updated_at) - epoch_us(lag(updated_at) OVER w) > 259200000000
+                THEN 1 ELSE 0 END AS s
+    FROM t WINDOW w AS (PARTITION BY id ORDER BY updated_at)
+),
+h AS (
+    SELECT id, updated_at,
+           sum(s) OVER (PARTITION BY id ORDER BY updated_at, s DESC ROWS UNBOUNDED PRECEDING) AS sid
+    FROM g
+)
+SELECT id, min(updated_at) AS session_start, max(updated_at) AS session_end, count(*) AS versions
+FROM h GROUP BY id, sid
+"""
+
+LOAD_SURVIVORS_SQL = COMMITTED_RAW_CTE + """,
+k AS (
+    SELECT _load_id, _row_id,
+           row_number() OVER (
+               PARTITION BY id
+               ORDER BY updated_at DESC NULLS LAST, CAST(_load_id AS DECIMAL(38, 10)) DESC NULLS LAST, _row_id
+           ) = 1 AND name IS NOT NULL AS kept
+    FROM raw_rows
+)
+SELECT l.load_id,
+       count(k._row_id) AS landed,
+       coalesce(sum(CASE WHEN k.kept THEN 1 ELSE 0 END), 0) AS surviving
+FROM load_ledger l LEFT JOIN k ON k._load_id = l.load_id
+GROUP BY l.load_id
+"""
+
+REPLAY_LOADS_IN_ORDER_SQL = COMMITTED_RAW_CTE + """,
+steps AS (
+    SELECT load_id,
+           row_number() OVER (ORDER BY inserted_at, CAST(load_id AS DECIMAL(38, 10))) AS step
+    FROM load_ledger
+    WHERE load_id IN (SELECT _load_id FROM raw_rows)
+),
+s AS (
+    SELECT r.id, r._row_id, st.load_id, st.step
+    FROM raw_rows r JOIN steps st ON r._load_id = st.load_id
+)
+SELECT st.load_id,
+       CAST(st.step AS INTEGER) AS step,
+       (SELECT count(DISTINCT _row_id) FROM s WHERE s.load_id = st.load_id) AS rows_in_load,
+       (SELECT count(DISTINCT id) FROM s WHERE s.step <= st.step) AS ids_after,
+       (SELECT count(DISTINCT id) FROM s
+         WHERE s.load_id = st.load_id
+           AND id IN (SELECT s2.id FROM s s2 WHERE s2.step < st.step)) AS replaced
+FROM steps st
+"""
+
+ORPHAN_TOPIC_ROWS_SQL = """
+SELECT _row_id, _parent_id, _list_idx, value
+FROM raw_repo_topics
+WHERE _parent_id NOT IN (SELECT _row_id FROM raw_repos)
+QUALIFY row_number() OVER (PARTITION BY _row_id ORDER BY _list_idx) = 1
+"""
+
+REBUILD_TOPIC_LISTS_SQL = """
+WITH t AS (
+    SELECT * FROM raw_repo_topics QUALIFY row_number() OVER (PARTITION BY _row_id ORDER BY _list_idx) = 1
+),
+p AS (SELECT DISTINCT _row_id FROM raw_repos),
+l AS (SELECT _parent_id, list(value ORDER BY _list_idx, _row_id) AS topics FROM t GROUP BY 1)
+SELECT p._row_id, coalesce(l.topics, []) AS topics
+FROM p LEFT JOIN l ON l._parent_id = p._row_id
+"""
+
+KEY_VIOLATIONS_SQL = """
+SELECT 'raw_repos' AS table_name, 'null_id' AS kind, CAST(NULL AS VARCHAR) AS value, count(*) AS occurrences
+FROM raw_repos WHERE id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'raw_repos_early', 'null_id', NULL, count(*) FROM raw_repos_early WHERE id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT 'raw_repos', 'duplicate_row_id', _row_id, count(*) FROM raw_repos GROUP BY _row_id HAVING count(*) > 1
+UNION ALL
+SELECT 'raw_repos_early', 'duplicate_row_id', _row_id, count(*) FROM raw_repos_early GROUP BY _row_id HAVING count(*) > 1
+UNION ALL
+SELECT 'raw_repo_topics', 'duplicate_row_id', _row_id, count(*) FROM raw_repo_topics GROUP BY _row_id HAVING count(*) > 1
+"""
+
+STRICT_CAST_VIOLATIONS_SQL = COMMITTED_RAW_CTE + """
+SELECT _row_id, id, 'stargazers_count' AS column_name, CAST(stargazers_count AS BIGINT) AS value
+FROM raw_rows WHERE stargazers_count NOT BETWEEN -2147483648 AND 2147483647
+UNION ALL
+SELECT _row_id, id, 'forks_count', CAST(forks_count AS BIGINT)
+FROM raw_rows WHERE forks_count NOT BETWEEN -2147483648 AND 2147483647
+"""
+
+LOAD_LEDGER_REPORT_SQL = """
+WITH r AS (
+    SELECT _row_id, _load_id FROM raw_repos
+    UNION ALL SELECT _row_id, _load_id FROM raw_repos_early
+),
+rd AS (SELECT DISTINCT _row_id, _load_id FROM r),
+ids AS (SELECT _load_id AS load_id FROM r UNION SELECT load_id FROM load_ledger),
+t AS (SELECT DISTINCT _row_id, _parent_id FROM raw_repo_topics),
+roots AS (SELECT _load_id, count(DISTINCT _row_id) AS n FROM rd GROUP BY 1),
+kids AS (
+    SELECT rd._load_id, count(DISTINCT t._row_id) AS n
+    FROM t JOIN rd ON t._parent_id = rd._row_id GROUP BY 1
+)
+SELECT ids.load_id,
+       coalesce(l.status = 0, false) AS committed,
+       coalesce(roots.n, 0) AS root_rows,
+       coalesce(kids.n, 0) AS topic_rows,
+       l.inserted_at,
+       v.version AS schema_version
+FROM ids
+LEFT JOIN load_ledger l ON l.load_id = ids.load_id
+LEFT JOIN schema_versions v ON v.version_hash = l.schema_version_hash
+LEFT JOIN roots ON roots._load_id = ids.load_id
+LEFT JOIN kids ON kids._load_id = ids.load_id
+"""
+
+RESUME_INTERRUPTED_LOAD_SQL = """
+WITH r AS (
+    SELECT _row_id, _load_id, owner__login FROM raw_repos
+    UNION ALL SELECT _row_id, _load_id, owner__login FROM raw_repos_early
+),
+p AS (
+    SELECT _load_id AS load_id,
+           count(DISTINCT _row_id) AS rows,
+           CASE WHEN count(DISTINCT owner__login) = 1 THEN max(owner__login) END AS source
+    FROM r WHERE _load_id NOT IN (SELECT load_id FROM load_ledger)
+    GROUP BY 1
+),
+cs AS (SELECT source, max(CAST(last_value AS TIMESTAMPTZ)) AS cursor FROM cursor_state GROUP BY 1)
+SELECT p.load_id, p.rows, p.source, cs.cursor
+FROM p LEFT JOIN cs ON cs.source = p.source
+"""
+
+VERIFY_CURSOR_STATE_SQL = COMMITTED_RAW_CTE + """,
+st AS (SELECT source, max(CAST(last_value AS TIMESTAMPTZ)) AS stored FROM cursor_state GROUP BY 1),
+ob AS (
+    SELECT owner__login AS source, max(updated_at) AS observed
+    FROM raw_rows WHERE owner__login IS NOT NULL GROUP BY 1
+)
+SELECT coalesce(st.source, ob.source) AS source, stored, observed,
+       coalesce(stored = observed, false) AS agrees
+FROM st FULL JOIN ob ON st.source = ob.source
+"""
+
+CURSOR_CURRENT_PER_SOURCE_SQL = """
+WITH s AS (
+    SELECT * FROM cursor_state QUALIFY row_number() OVER (PARTITION BY state_version ORDER BY created_at) = 1
+),
+m AS (
+    SELECT source, max(CAST(last_value AS TIMESTAMPTZ)) AS lv,
+           count(DISTINCT state_version) AS versions, min(created_at) AS first_saved
+    FROM s GROUP BY 1
+),
+b AS (
+    SELECT s.source, list_sort(list_distinct(flatten(list(s.boundary_ids)))) AS ids
+    FROM s JOIN m ON s.source = m.source AND CAST(s.last_value AS TIMESTAMPTZ) = m.lv
+    GROUP BY 1
+)
+SELECT m.source, m.lv AS last_value, coalesce(b.ids, []) AS boundary_ids, m.versions, m.first_saved
+FROM m LEFT JOIN b ON b.source = m.source
+"""
+
+STORED_COLUMNS_CTE = """
+WITH t AS (
+    SELECT version, schema_name, schema, unnest(json_keys(schema, '$.tables')) AS table_name
+    FROM schema_versions
+),
+c AS (
+    SELECT version, schema_name, schema, table_name,
+           unnest(json_keys(schema, '$.tables."' || table_name || '".columns')) AS column_name
+    FROM t
+),
+cols AS (
+    SELECT version, schema_name, table_name, column_name,
+           json_extract_string(schema, '$.tables."' || table_name || '".columns."' || column_name || '".data_type') AS data_type,
+           coalesce(CAST(json_extract(schema, '$.tables."' || table_name || '".columns."' || column_name || '".nullable') AS BOOLEAN), true) AS nullable
+    FROM c
+)
+"""
+
+STORED_SCHEMA_COLUMNS_SQL = STORED_COLUMNS_CTE + """
+SELECT version, table_name, column_name, data_type, nullable FROM cols
+"""
+
+SCHEMA_VERSION_HISTORY_SQL = STORED_COLUMNS_CTE + """,
+v AS (
+    SELECT DISTINCT schema_name, version FROM cols
+),
+links AS (
+    SELECT a.schema_name, a.version,
+           (SELECT max(b.version) FROM v b WHERE b.schema_name = a.schema_name AND b.version < a.version) AS prev
+    FROM v a
+),
+now_cols AS (
+    SELECT c.*, l.prev FROM cols c JOIN links l USING (schema_name, version)
+)
+SELECT n.version, n.table_name, n.column_name,
+       CASE WHEN o.column_name IS NULL THEN 'added' ELSE 'typed' END AS change,
+       n.data_type
+FROM now_cols n
+LEFT JOIN cols o ON o.schema_name = n.schema_name AND o.version = n.prev
+                AND o.table_name = n.table_name AND o.column_name = n.column_name
+WHERE o.column_name IS NULL OR o.data_type IS DISTINCT FROM n.data_type
+UNION ALL
+SELECT l.version, o.table_name, o.column_name, 'dropped', o.data_type
+FROM links l
+JOIN cols o ON o.schema_name = l.schema_name AND o.version = l.prev
+WHERE NOT EXISTS (
+    SELECT 1 FROM cols n
+    WHERE n.schema_name = l.schema_name AND n.version = l.version
+      AND n.table_name = o.table_name AND n.column_name = o.column_name
+)
+"""
