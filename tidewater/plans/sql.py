@@ -428,3 +428,185 @@ WHERE NOT EXISTS (
       AND n.table_name = o.table_name AND n.column_name = o.column_name
 )
 """
+
+# Landed responses: record count of usable bodies (status 200, JSON array).
+PAGES_CTE = """
+WITH p AS (
+    SELECT *,
+           CASE WHEN status = 200 THEN
+               CASE WHEN json_valid(body) THEN
+                   CASE WHEN json_type(body) = 'ARRAY' THEN json_array_length(body) END
+               END
+           END AS n
+    FROM api_pages
+),
+recs AS (
+    SELECT page_id, fetch_id, org, page_no,
+           unnest(json_transform(body, '["JSON"]')) AS rec,
+           CAST(generate_subscripts(json_transform(body, '["JSON"]'), 1) - 1 AS INTEGER) AS position
+    FROM p WHERE n IS NOT NULL
+)
+"""
+
+WALK_CTE = PAGES_CTE + """,
+chosen AS (
+    SELECT fetch_id, page_no,
+           arg_min(page_id, page_id) AS page_id, arg_min(n, page_id) AS n, arg_min(org, page_id) AS org
+    FROM p WHERE n IS NOT NULL GROUP BY 1, 2
+),
+ends AS (
+    SELECT fetch_id, min(page_no) FILTER (WHERE n = 0) AS end_page FROM chosen GROUP BY 1
+),
+ok AS (
+    SELECT e.fetch_id, e.end_page FROM ends e
+    WHERE e.end_page IS NOT NULL
+      AND (SELECT count(*) FROM chosen c
+           WHERE c.fetch_id = e.fetch_id AND c.page_no BETWEEN 1 AND e.end_page) = e.end_page
+),
+walked_pages AS (
+    SELECT c.fetch_id, c.org, c.page_no, c.page_id, CAST(c.n AS INTEGER) AS records
+    FROM chosen c JOIN ok USING (fetch_id)
+    WHERE c.page_no BETWEEN 1 AND ok.end_page
+),
+walked AS (
+    SELECT w.fetch_id, w.org, CAST(r.rec->>'$.id' AS BIGINT) AS id,
+           CAST(r.rec->>'$.updated_at' AS TIMESTAMPTZ) AS updated_at
+    FROM walked_pages w JOIN recs r ON r.page_id = w.page_id
+    QUALIFY row_number() OVER (
+        PARTITION BY w.fetch_id, CAST(r.rec->>'$.id' AS BIGINT) ORDER BY w.page_no, r.position
+    ) = 1
+),
+cur AS (
+    SELECT source, max(CAST(last_value AS TIMESTAMPTZ)) AS c FROM cursor_state GROUP BY 1
+),
+bnd AS (
+    SELECT s.source, list_distinct(flatten(list(s.boundary_ids))) AS b
+    FROM cursor_state s JOIN cur ON s.source = cur.source AND CAST(s.last_value AS TIMESTAMPTZ) = cur.c
+    GROUP BY 1
+),
+with_cursor AS (
+    SELECT w.*, coalesce(cur.c, TIMESTAMPTZ '2000-01-01 00:00:00+00') AS cursor,
+           coalesce(bnd.b, []) AS boundary_ids
+    FROM walked w LEFT JOIN cur ON cur.source = w.org LEFT JOIN bnd ON bnd.source = w.org
+),
+admitted AS (
+    SELECT * FROM with_cursor
+    WHERE updated_at > cursor OR (updated_at = cursor AND NOT list_contains(boundary_ids, id))
+)
+"""
+
+PARSE_API_PAGES_SQL = PAGES_CTE + """
+SELECT page_id, position,
+       CAST(rec->>'$.id' AS BIGINT) AS id,
+       rec->>'$.name' AS name,
+       rec->>'$.full_name' AS full_name,
+       rec->>'$.owner.login' AS owner_login,
+       rec->>'$.language' AS language,
+       CAST(rec->>'$.stargazers_count' AS BIGINT) AS stargazers_count,
+       CAST(rec->>'$.updated_at' AS TIMESTAMPTZ) AS updated_at,
+       CAST(rec->>'$.pushed_at' AS TIMESTAMPTZ) AS pushed_at,
+       coalesce(CAST(json_transform(rec->'$.topics', '["VARCHAR"]') AS VARCHAR[]), []) AS topics,
+       rec->>'$.license.key' AS license_key
+FROM recs
+"""
+
+QUARANTINE_BAD_PAGES_SQL = """
+WITH q AS (
+    SELECT *,
+           CASE WHEN status <> 200 THEN 'http_error'
+                WHEN NOT json_valid(body) THEN 'unparseable'
+                WHEN json_type(body) <> 'ARRAY' THEN 'unparseable'
+                WHEN NOT coalesce(list_bool_and(list_transform(json_transform(body, '["JSON"]'),
+                                                               lambda x: json_type(x) = 'OBJECT')), true)
+                     THEN 'unparseable'
+           END AS reason
+    FROM api_pages
+)
+SELECT page_id, fetch_id, org, page_no, status, reason, CAST(length(body) AS INTEGER) AS body_chars
+FROM q WHERE reason IS NOT NULL
+"""
+
+WALK_PAGES_UNTIL_EMPTY_SQL = WALK_CTE + "SELECT * FROM walked_pages"
+
+PAGE_WALK_HEALTH_SQL = WALK_CTE + """,
+reads AS (
+    SELECT fetch_id, count(*) AS pages_read, sum(records) AS records_read FROM walked_pages GROUP BY 1
+),
+good AS (
+    SELECT fetch_id, page_no, count(*) AS k FROM p WHERE n IS NOT NULL GROUP BY 1, 2
+)
+SELECT a.fetch_id, first(a.org ORDER BY a.page_id) AS org,
+       count(*) AS responses,
+       count(*) FILTER (WHERE a.status <> 200) AS errors,
+       count(*) FILTER (WHERE a.status = 200 AND a.n IS NULL) AS unparseable,
+       coalesce((SELECT sum(k - 1) FROM good g WHERE g.fetch_id = a.fetch_id), 0) AS repeats,
+       coalesce(max(r.pages_read), 0) AS pages_read,
+       coalesce(max(r.records_read), 0) AS records_read,
+       max(r.pages_read) IS NULL AS rejected
+FROM p a LEFT JOIN reads r USING (fetch_id)
+GROUP BY a.fetch_id
+"""
+
+INCREMENTAL_FILTER_SQL = WALK_CTE + """
+SELECT fetch_id, org, id, updated_at, cursor FROM with_cursor WHERE updated_at >= cursor
+"""
+
+INCREMENTAL_BOUNDARY_DEDUP_SQL = WALK_CTE + """
+SELECT fetch_id, org, id, updated_at, cursor FROM admitted
+"""
+
+ADVANCE_CURSOR_SQL = WALK_CTE + """,
+top AS (
+    SELECT org, max(updated_at) AS mx, any_value(cursor) AS old_c, any_value(boundary_ids) AS old_b
+    FROM admitted GROUP BY 1
+)
+SELECT t.org AS source,
+       strftime(timezone('UTC', t.mx), '%Y-%m-%dT%H:%M:%SZ') AS last_value,
+       list_sort(list_distinct(
+           list(a.id) || CASE WHEN t.mx = t.old_c THEN t.old_b ELSE [] END
+       )) AS boundary_ids
+FROM top t JOIN admitted a ON a.org = t.org AND a.updated_at = t.mx
+GROUP BY t.org, t.mx, t.old_c, t.old_b
+"""
+
+PENDING_RECORDS_PER_ORG_SQL = WALK_CTE + """
+SELECT w.org, any_value(w.cursor) AS cursor, max(w.updated_at) AS newest_seen,
+       count(*) FILTER (WHERE w.updated_at > w.cursor) AS pending,
+       (SELECT max(fetched_at) FROM api_pages a WHERE a.org = w.org) AS last_fetched_at
+FROM with_cursor w GROUP BY w.org
+"""
+
+NORMALIZE_TIMESTAMPS_UTC_SQL = PAGES_CTE + """
+SELECT page_id, position,
+       rec->>'$.updated_at' AS updated_at_text,
+       timezone('UTC', CAST(rec->>'$.updated_at' AS TIMESTAMPTZ)) AS updated_at_utc,
+       CAST(timezone('UTC', CAST(rec->>'$.updated_at' AS TIMESTAMPTZ)) AS DATE) AS updated_date
+FROM recs
+"""
+
+FLATTEN_RECORDS_SQL = PAGES_CTE + """
+SELECT page_id, position,
+       CAST(rec->>'$.id' AS BIGINT) AS id,
+       rec->>'$.owner.login' AS owner__login,
+       CAST(rec->>'$.owner.id' AS BIGINT) AS owner__id,
+       rec->>'$.owner.type' AS owner__type,
+       CAST(rec->>'$.owner.site_admin' AS BOOLEAN) AS owner__site_admin,
+       rec->>'$.license.key' AS license__key,
+       rec->>'$.license.name' AS license__name,
+       rec->>'$.license.spdx_id' AS license__spdx_id,
+       CAST(rec->>'$.permissions.admin' AS BOOLEAN) AS permissions__admin,
+       CAST(rec->>'$.permissions.push' AS BOOLEAN) AS permissions__push,
+       CAST(rec->>'$.permissions.pull' AS BOOLEAN) AS permissions__pull
+FROM recs
+"""
+
+EXPLODE_TOPICS_SQL = PAGES_CTE + """,
+t AS (
+    SELECT page_id, position, CAST(json_transform(rec->'$.topics', '["VARCHAR"]') AS VARCHAR[]) AS topics
+    FROM recs
+)
+SELECT page_id, position,
+       CAST(generate_subscripts(topics, 1) - 1 AS BIGINT) AS list_idx,
+       unnest(topics) AS value
+FROM t WHERE topics IS NOT NULL AND len(topics) > 0
+"""
