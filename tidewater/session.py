@@ -34,14 +34,22 @@ def configure(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder jobs may write intermediate and output tables to.
 
-    This is the cluster's ``spark.checkpoint.dir``. Only when the session has
-    none (a local session in tests) does the library create a folder of its own
-    and register it as the checkpoint directory.
+    This is the cluster's ``spark.checkpoint.dir``: a folder every executor
+    can reach, so written tables and checkpoints survive the loss of any one
+    machine. Only a local-mode session without one (a test or a laptop run)
+    gets a folder of its own, registered as its checkpoint directory; on a
+    cluster a missing setting is an error rather than a silent machine-local
+    folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "set spark.checkpoint.dir to a shared folder (for example on the "
+                "cluster's distributed file system) before running tidewater jobs"
+            )
         root = tempfile.mkdtemp(prefix="tidewater-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
