@@ -33,8 +33,12 @@ def default_language(c: str = "language"):
     return F.coalesce(F.col(c), F.lit(UNKNOWN_LANGUAGE))
 
 
-def stage(raw_rows: DataFrame) -> DataFrame:
-    """Rename, cast and default raw repository rows; drop rows without a name."""
+def stage(raw_rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename, cast and default raw repository rows; drop rows without a name.
+
+    ``keep`` names raw columns (such as ``_row_id``) carried through unchanged
+    after the staged columns, for callers that join back to child tables.
+    """
     return raw_rows.filter(F.col("name").isNotNull()).select(
         F.col("id").cast("bigint").alias("repo_id"),
         F.col("name").cast("string").alias("repo_name"),
@@ -46,6 +50,7 @@ def stage(raw_rows: DataFrame) -> DataFrame:
         utc_wallclock("created_at").alias("created_at"),
         utc_wallclock("updated_at").alias("updated_at"),
         utc_wallclock("pushed_at").alias("pushed_at"),
+        *keep,
     )
 
 

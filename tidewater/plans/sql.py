@@ -610,3 +610,74 @@ SELECT page_id, position,
        unnest(topics) AS value
 FROM t WHERE topics IS NOT NULL AND len(topics) > 0
 """
+
+# The ten most-starred current repositories per language.
+TOP_REPOS_PER_LANGUAGE_SQL = STAGED_CTE + """
+SELECT language, CAST(rank AS INTEGER) AS rank, repo_id, repo_full_name, stars FROM (
+    SELECT *, row_number() OVER (PARTITION BY language ORDER BY stars DESC, repo_id) AS rank
+    FROM staged WHERE stars IS NOT NULL
+) WHERE rank <= 10
+"""
+
+# Current repositories per topic of their surviving version, and their stars.
+TOPIC_REPO_COUNTS_SQL = LATEST_CTE + """,
+kids AS (
+    SELECT * FROM raw_repo_topics
+    QUALIFY row_number() OVER (PARTITION BY _row_id ORDER BY _list_idx) = 1
+),
+carried AS (
+    SELECT DISTINCT k.value AS topic, l.id, CAST(l.stargazers_count AS INTEGER) AS stars
+    FROM kids k JOIN latest l ON l._row_id = k._parent_id
+    WHERE l.name IS NOT NULL
+)
+SELECT topic, count(*) AS repo_count, sum(stars) AS total_stars FROM carried GROUP BY topic
+"""
+
+ORG_ACTIVITY_SUMMARY_SQL = LATEST_CTE + """
+SELECT owner__login AS owner_login, count(*) AS repo_count,
+       sum(stargazers_count) AS total_stars, max(updated_at) AS last_updated_at,
+       count(*) FILTER (WHERE archived) AS archived_count
+FROM latest WHERE name IS NOT NULL GROUP BY 1
+"""
+
+LICENSE_MIX_SQL = LATEST_CTE + """
+SELECT coalesce(license__key, 'none') AS license, count(*) AS repo_count,
+       count(*) / (SELECT count(*) FROM latest WHERE name IS NOT NULL) AS share
+FROM latest WHERE name IS NOT NULL GROUP BY 1
+"""
+
+# Topics carried by at least 5% of committed topic rows, with exact counts.
+APPROX_TOP_TOPICS_SQL = """
+WITH kids AS (
+    SELECT * FROM raw_repo_topics
+    QUALIFY row_number() OVER (PARTITION BY _row_id ORDER BY _list_idx) = 1
+),
+rows AS (
+    SELECT value FROM kids
+    WHERE _parent_id IN (SELECT _row_id FROM raw_repos
+                         WHERE _load_id IN (SELECT load_id FROM load_ledger))
+)
+SELECT value AS topic, count(*) AS approx_count FROM rows GROUP BY 1
+HAVING count(*) >= 0.05 * (SELECT count(*) FROM rows)
+"""
+
+# Exact distinct repositories per language (the estimate must lie within 5%).
+DISTINCT_REPOS_PER_LANGUAGE_SQL = COMMITTED_RAW_CTE + """
+SELECT coalesce(language, 'Unknown') AS language, count(DISTINCT id) AS repos
+FROM raw_rows GROUP BY 1
+"""
+
+# Per language: n and the star values at exact ranks ceil(q * n).
+STAR_QUANTILE_RANKS_SQL = STAGED_CTE + """,
+ranked AS (
+    SELECT language, stars,
+           row_number() OVER (PARTITION BY language ORDER BY stars) AS r,
+           count(stars) OVER (PARTITION BY language) AS n
+    FROM staged WHERE stars IS NOT NULL
+)
+SELECT language, max(n) AS n,
+       max(stars) FILTER (WHERE r = ceil(0.5 * n)) AS p50,
+       max(stars) FILTER (WHERE r = ceil(0.9 * n)) AS p90,
+       max(stars) FILTER (WHERE r = ceil(0.99 * n)) AS p99
+FROM ranked GROUP BY 1
+"""
