@@ -10,6 +10,7 @@ from tidewater.operators import cursors as C
 from tidewater.operators import normalize as N
 from tidewater.operators import walks as W
 from tidewater.operators.records import NESTED_TYPE, record_time, topics_or_empty
+from tidewater.operators.raw import committed
 from tidewater.plans.repos import lake
 from tidewater.sources.pages import is_usable, objects_only, page_index, parsed_records
 
@@ -75,7 +76,10 @@ def walked_with_cursor(spark: SparkSession, folder) -> DataFrame:
     """Walked records with their organisation's stored cursor and boundary ids."""
     lk = lake(spark, folder)
     recs = W.walked_records(lk.api_pages).withColumn("updated_at", record_time("updated_at"))
-    return C.with_cursor(recs, lk.cursor_state)
+    # Only state of committed loads counts: a load that died before its
+    # ledger row must not move the cursor.
+    state = committed(lk.cursor_state, lk.load_ledger, load_col="load_id")
+    return C.with_cursor(recs, state)
 
 
 def incremental_filter(spark: SparkSession, folder: str) -> DataFrame:

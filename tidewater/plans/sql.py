@@ -681,3 +681,23 @@ SELECT language, max(n) AS n,
        max(stars) FILTER (WHERE r = ceil(0.99 * n)) AS p99
 FROM ranked GROUP BY 1
 """
+
+# Records admitted by the load job, one per (walk, id), as loaded.
+LOAD_ORG_PAGES_SQL = WALK_CTE + """,
+full_recs AS (
+    SELECT w.fetch_id, w.org, r.rec
+    FROM walked_pages w JOIN recs r ON r.page_id = w.page_id
+    QUALIFY row_number() OVER (
+        PARTITION BY w.fetch_id, CAST(r.rec->>'$.id' AS BIGINT) ORDER BY w.page_no, r.position
+    ) = 1
+)
+SELECT a.fetch_id, a.id, a.org,
+       f.rec->>'$.name' AS name,
+       f.rec->>'$.full_name' AS full_name,
+       f.rec->>'$.language' AS language,
+       CAST(f.rec->>'$.stargazers_count' AS BIGINT) AS stargazers_count,
+       a.updated_at,
+       CAST(f.rec->>'$.pushed_at' AS TIMESTAMPTZ) AS pushed_at,
+       coalesce(json_transform(f.rec->'$.topics', '["VARCHAR"]'), []) AS topics
+FROM admitted a JOIN full_recs f ON f.fetch_id = a.fetch_id AND CAST(f.rec->>'$.id' AS BIGINT) = a.id
+"""

@@ -48,11 +48,14 @@ class Lake:
 
     The last folder is the one jobs write to. A table missing from a folder
     is skipped; a table missing from every folder raises ``AnalysisException``.
+    Each table is resolved once per ``Lake`` (its file listing and schema are
+    read once); a job that writes opens a new ``Lake`` to see what it wrote.
     """
 
     def __init__(self, spark: SparkSession, folders: str | Sequence[str]):
         self.spark = configure(spark)
         self.folders = [folders] if isinstance(folders, str) else list(folders)
+        self._resolved: dict[str, list[DataFrame]] = {}
 
     @property
     def out(self) -> str:
@@ -62,6 +65,11 @@ class Lake:
         return table_path(self.out, name)
 
     def _copies(self, name: str) -> list[DataFrame]:
+        if name not in self._resolved:
+            self._resolved[name] = self._find(name)
+        return self._resolved[name]
+
+    def _find(self, name: str) -> list[DataFrame]:
         found = []
         for folder in self.folders:
             try:
