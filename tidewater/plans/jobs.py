@@ -91,6 +91,22 @@ def run_marts(
     Users add marts by passing more builders. Missing staged input or an empty
     window skips every write and reports each mart as skipped.
     """
+    return refresh_marts_counted(spark, staged, out_root, as_of, lookback_days, marts)[1]
+
+
+def refresh_marts_counted(
+    spark: SparkSession,
+    staged: str | DataFrame,
+    out_root: str,
+    as_of: dt.datetime | None = None,
+    lookback_days: int = M.DEFAULT_LOOKBACK_DAYS,
+    marts: dict[str, MartBuilder] | None = None,
+) -> tuple[int, list[StepResult]]:
+    """:func:`run_marts`, also returning the number of rows in the window.
+
+    The window is cached once (memory, spilling to disk) and counted, which
+    both decides whether to skip and gives every mart the same input.
+    """
     configure(spark)
     marts = marts or DEFAULT_MARTS
     as_of = as_of or M.now_utc()
@@ -98,12 +114,13 @@ def run_marts(
         try:
             staged = spark.read.parquet(staged)
         except AnalysisException:
-            return [StepResult(name, SKIPPED, 0) for name in marts]
+            return 0, [StepResult(name, SKIPPED, 0) for name in marts]
     window = M.lookback(staged, as_of, lookback_days).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if window.isEmpty():
-            return [StepResult(name, SKIPPED, 0) for name in marts]
-        return [
+        n = window.count()
+        if n == 0:
+            return 0, [StepResult(name, SKIPPED, 0) for name in marts]
+        return n, [
             write_observed(build(window), mart_path(out_root, name), name)
             for name, build in marts.items()
         ]

@@ -701,3 +701,56 @@ SELECT a.fetch_id, a.id, a.org,
        coalesce(json_transform(f.rec->'$.topics', '["VARCHAR"]'), []) AS topics
 FROM admitted a JOIN full_recs f ON f.fetch_id = a.fetch_id AND CAST(f.rec->>'$.id' AS BIGINT) = a.id
 """
+
+# The per-language mart at each midnight of September 2025, from loads committed by then.
+BACKFILL_LANGUAGE_MART_SQL = f"""
+WITH days AS (
+    SELECT unnest(generate_series(TIMESTAMPTZ '2025-09-01 00:00:00+00',
+                                  TIMESTAMPTZ '2025-10-01 00:00:00+00', INTERVAL 1 DAY)) AS as_of
+),
+raw_all AS (
+    SELECT * FROM raw_repos UNION ALL BY NAME SELECT * FROM raw_repos_early
+),
+committed AS (
+    SELECT r.*, l.inserted_at AS committed_at
+    FROM raw_all r JOIN load_ledger l ON l.load_id = r._load_id
+    QUALIFY row_number() OVER (PARTITION BY r._row_id ORDER BY r._load_id) = 1
+),
+snap AS (
+    SELECT d.as_of, c.*
+    FROM days d JOIN committed c ON c.committed_at <= d.as_of
+    QUALIFY row_number() OVER (
+        PARTITION BY d.as_of, c.id
+        ORDER BY c.updated_at DESC NULLS LAST,
+                 CAST(c._load_id AS DECIMAL(38, 10)) DESC NULLS LAST, c._row_id ASC
+    ) = 1
+)
+SELECT as_of, coalesce(language, 'Unknown') AS language, count(*) AS repo_count,
+       {_rounded('sum(stargazers_count)', 'count(stargazers_count)', 1)} AS avg_stars,
+       {_rounded('sum(forks_count)', 'count(forks_count)', 1)} AS avg_forks
+FROM snap
+WHERE name IS NOT NULL AND updated_at >= as_of - INTERVAL 7 DAY
+GROUP BY 1, 2
+"""
+
+# Row counts of one refresh: staged rows, window rows and rows of each mart.
+STAGE_ROW_COUNTS_SQL = STAGED_CTE + WINDOW_CTE + """
+SELECT 'staged_rows' AS metric, (SELECT count(*) FROM staged) AS value
+UNION ALL SELECT 'window_rows', (SELECT count(*) FROM win)
+UNION ALL SELECT 'repos_per_language_rows', (SELECT count(DISTINCT language) FROM win)
+UNION ALL SELECT 'daily_activity_rows',
+    (SELECT count(*) FROM (SELECT DISTINCT CAST(pushed_at AS DATE) FROM win))
+"""
+
+# Each mart of one refresh: rows written, or skipped when the window is empty.
+REFRESH_MARTS_SQL = STAGED_CTE + WINDOW_CTE + """,
+counts AS (
+    SELECT 'repos_per_language' AS mart, (SELECT count(DISTINCT language) FROM win) AS n
+    UNION ALL
+    SELECT 'daily_activity', (SELECT count(*) FROM (SELECT DISTINCT CAST(pushed_at AS DATE) FROM win))
+)
+SELECT mart,
+       CASE WHEN (SELECT count(*) FROM win) = 0 THEN 0 ELSE n END AS row_count,
+       CASE WHEN (SELECT count(*) FROM win) = 0 THEN 'skipped' ELSE 'written' END AS status
+FROM counts
+"""
