@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import metrics as MX
+from tidewater.operators.classify import predict_labels, repository_text
 from tidewater.operators.raw import committed, once_per_row_id
 from tidewater.operators.staging import default_language, stage
+from tidewater.operators.topics import topic_lists
 from tidewater.plans.repos import current_rows, lake, raw_rows, staged_rows
 
 
@@ -81,3 +83,26 @@ def approx_top_topics(spark: SparkSession, folder: str, min_share: float = 0.05)
     )
     return MX.frequent_values(rows, "value", min_share, name="topic")
 
+
+
+def language_training_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged repositories with their topic list and one text column."""
+    lk = lake(spark, folder)
+    staged = stage(current_rows(spark, lk), keep=("_row_id",))
+    with_topics = topic_lists(staged, lk.raw_repo_topics)
+    return with_topics.withColumn("text", repository_text())
+
+
+def predict_missing_language(spark: SparkSession, folder: str,
+                             holdout_modulus: int = 5) -> DataFrame:
+    """Predict every current repository's language from its name, description and topics.
+
+    The model learns from repositories with a known language, leaving out
+    those with ``repo_id % holdout_modulus == 0`` so they can measure it.
+    """
+    rows = language_training_rows(spark, folder)
+    train = rows.filter(
+        (F.col("language") != "Unknown") & (F.col("repo_id") % holdout_modulus != 0)
+    )
+    scored = predict_labels(train, rows, "text", "language", "predicted_language")
+    return scored.select("repo_id", "predicted_language")
