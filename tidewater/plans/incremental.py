@@ -28,7 +28,7 @@ from tidewater.functions import mean_rounded
 from tidewater.operators import marts as M
 from tidewater.operators.raw import align_by_name, committed
 from tidewater.operators.staging import default_language
-from tidewater.operators.upsert import latest_per_key
+from tidewater.operators.upsert import merge_versions
 from tidewater.plans.jobs import SKIPPED, StepResult, mart_path, write_observed
 from tidewater.sources.tables import Lake
 from tidewater.session import fresh_dir
@@ -108,15 +108,11 @@ def run_increment(
         lk.raw_repos.select(*STATE_COLUMNS),
         lk.raw_repos_early.select(*[c for c in STATE_COLUMNS if c != "language"]),
     ).select(*STATE_COLUMNS)
-    candidates = latest_per_key(committed(raw, new_loads))
+    incoming = committed(raw, new_loads)
     before = _read(spark, f"{root}/current/v{prev}") if prev else None
     if before is None:
-        before = candidates.limit(0)
-    touched = before.join(candidates.select("id"), "id", "left_semi")
-    winners = latest_per_key(touched.unionByName(candidates))
-    changed = winners.join(touched.select("id", "_row_id"), ["id", "_row_id"], "left_anti")
-    replaced = touched.join(changed.select("id"), "id", "left_semi")
-    after = before.join(changed.select("id"), "id", "left_anti").unionByName(changed)
+        before = incoming.limit(0)
+    after, changed, replaced = merge_versions(before, incoming)
     after.write.mode("overwrite").parquet(f"{root}/current/v{run}")
 
     cutoff = M.cutoff_literal(before, "updated_at", as_of, lookback_days)
