@@ -71,9 +71,19 @@ def run_staging(lake: Lake, out_root: str, mode: str = "upsert") -> StepResult:
 # A mart is a function from the lookback window's rows to its table.
 MartBuilder = Callable[[DataFrame], DataFrame]
 
+def _sorted_repos_per_language(window: DataFrame) -> DataFrame:
+    return M.by_count_desc(M.repos_per_language(window))
+
+
+def _sorted_daily_activity(window: DataFrame) -> DataFrame:
+    return M.by_date(M.daily_activity(window))
+
+
+# Marts are small (one row per language or day), so sorting them before the
+# write is cheap; readers still must not rely on file order.
 DEFAULT_MARTS: dict[str, MartBuilder] = {
-    "repos_per_language": M.repos_per_language,
-    "daily_activity": M.daily_activity,
+    "repos_per_language": _sorted_repos_per_language,
+    "daily_activity": _sorted_daily_activity,
 }
 
 
