@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import load_number
 from tidewater.operators.raw import once_per_row_id
 from tidewater.operators.staging import default_language, stage
-from tidewater.operators.upsert import merge_versions
+from tidewater.operators.upsert import latest_per_key
 from tidewater.streaming.batches import BatchLog, exactly_once, run_until_caught_up
 
 CURRENT = "current"
@@ -28,25 +28,21 @@ SLIDING = "sliding_sums"
 
 def _merge_step(log: BatchLog, with_counts: bool):
     def step(batch: DataFrame, batch_id: int, prev: int | None) -> None:
-        rows = once_per_row_id(batch.drop("committed_at"))
+        rows = batch.drop("committed_at")
         before = log.read(CURRENT, prev)
-        if before is None:
-            before = rows.limit(0)
-        after, changed, replaced = merge_versions(before, rows)
-        log.write(after, CURRENT, batch_id)
+        merged = rows if before is None else before.unionByName(rows)
+        # One shuffle by id over state and arrivals; the partial group limit
+        # keeps at most one row per id per task before it.
+        log.write(latest_per_key(merged), CURRENT, batch_id)
         if not with_counts:
             return
-        def counted(df: DataFrame, sign: int) -> DataFrame:
-            named = df.filter(F.col("name").isNotNull())
-            return named.groupBy(default_language().alias("language")).agg(
-                (F.count(F.lit(1)) * F.lit(sign)).alias("repo_count")
-            )
-        delta = counted(changed, 1).unionByName(counted(replaced, -1))
-        old = log.read(LANGUAGE_COUNTS, prev)
-        if old is not None:
-            delta = old.unionByName(delta)
-        totals = delta.groupBy("language").agg(F.sum("repo_count").alias("repo_count"))
-        log.write(totals, LANGUAGE_COUNTS, batch_id)
+        # The state is rewritten in full anyway, so counting it again costs
+        # one more scan of the version just written and no joins.
+        current = log.read(CURRENT, batch_id).filter(F.col("name").isNotNull())
+        counts = current.groupBy(default_language().alias("language")).agg(
+            F.count(F.lit(1)).alias("repo_count")
+        )
+        log.write(counts, LANGUAGE_COUNTS, batch_id)
 
     return step
 
