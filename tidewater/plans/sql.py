@@ -754,3 +754,63 @@ SELECT mart,
        CASE WHEN (SELECT count(*) FROM win) = 0 THEN 'skipped' ELSE 'written' END AS status
 FROM counts
 """
+
+# Committed raw rows, once per row id, tagged with their table.
+COMMITTED_ROWS_ONLY_SQL = """
+WITH tagged AS (
+    SELECT _row_id, _load_id, id, updated_at, 'raw_repos' AS source_table FROM raw_repos
+    UNION ALL
+    SELECT _row_id, _load_id, id, updated_at, 'raw_repos_early' FROM raw_repos_early
+)
+SELECT * FROM tagged WHERE _load_id IN (SELECT load_id FROM load_ledger)
+QUALIFY row_number() OVER (PARTITION BY _row_id ORDER BY source_table, _load_id) = 1
+"""
+
+# The current version per id with that version's own topic list.
+UPSERT_LATEST_PER_REPO_SQL = LATEST_CTE + """,
+kids AS (
+    SELECT * FROM raw_repo_topics
+    QUALIFY row_number() OVER (PARTITION BY _row_id ORDER BY _list_idx) = 1
+)
+SELECT l.id, l._row_id, l._load_id, l.updated_at,
+       coalesce(list(k.value ORDER BY k._list_idx, k._row_id) FILTER (WHERE k.value IS NOT NULL
+                                                                       OR k._row_id IS NOT NULL),
+                []) AS topics
+FROM latest l LEFT JOIN kids k ON k._parent_id = l._row_id
+GROUP BY l.id, l._row_id, l._load_id, l.updated_at
+"""
+
+MART_LANGUAGE_TOTALS_SQL = STAGED_CTE + WINDOW_CTE + """
+SELECT language, count(repo_id) AS repo_count, sum(stars) AS total_stars,
+       sum(forks) AS total_forks
+FROM win GROUP BY language
+"""
+
+DAILY_ACTIVITY_BY_LANGUAGE_SQL = STAGED_CTE + WINDOW_CTE + f""",
+daily AS (
+    SELECT language, CAST(pushed_at AS DATE) AS push_date, count(repo_id) AS push_count
+    FROM win GROUP BY 1, 2
+),
+framed AS (
+    SELECT language, push_date, push_count,
+           sum(push_count) OVER w AS s, count(push_count) OVER w AS n
+    FROM daily
+    WINDOW w AS (PARTITION BY language ORDER BY push_date ASC NULLS FIRST
+                 ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
+)
+SELECT language, push_date, push_count, {_rounded('s', 'n', 2)} AS rolling_7d_avg FROM framed
+"""
+
+ROLLING_MEAN_CALENDAR_DAYS_SQL = STAGED_CTE + WINDOW_CTE + f""",
+daily AS (
+    SELECT CAST(pushed_at AS DATE) AS push_date, count(repo_id) AS push_count
+    FROM win WHERE pushed_at IS NOT NULL GROUP BY 1
+),
+framed AS (
+    SELECT push_date, push_count,
+           sum(push_count) OVER w AS s, count(push_count) OVER w AS n
+    FROM daily
+    WINDOW w AS (ORDER BY push_date RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)
+)
+SELECT push_date, push_count, {_rounded('s', 'n', 2)} AS rolling_7d_avg FROM framed
+"""
