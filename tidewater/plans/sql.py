@@ -814,3 +814,64 @@ framed AS (
 )
 SELECT push_date, push_count, {_rounded('s', 'n', 2)} AS rolling_7d_avg FROM framed
 """
+
+# Records of readable responses as JSON values, and their top-level fields.
+RECORD_FIELDS_CTE = """
+WITH p AS (
+    SELECT body FROM api_pages
+    WHERE status = 200 AND json_valid(body) AND json_type(body) = 'ARRAY'
+),
+recs AS (
+    SELECT row_number() OVER () AS rid, rec
+    FROM (SELECT unnest(json_transform(body, '["JSON"]')) AS rec FROM p)
+),
+top AS (
+    SELECT rid, k, json_extract(rec, '$."' || k || '"') AS v
+    FROM (SELECT rid, rec, unnest(json_keys(rec)) AS k FROM recs)
+)
+"""
+
+ISO_PATTERN_SQL = r"'\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})'"
+
+# Top-level fields holding strings: whether every non-null value is an ISO date-time.
+DETECT_TIMESTAMP_FIELDS_SQL = RECORD_FIELDS_CTE + f"""
+SELECT k AS field,
+       bool_and(json_type(v) = 'VARCHAR' AND regexp_full_match(v->>'$', {ISO_PATTERN_SQL}))
+           AS is_timestamp,
+       count(*) AS values_checked
+FROM top WHERE json_type(v) <> 'NULL'
+GROUP BY k HAVING bool_or(json_type(v) = 'VARCHAR')
+"""
+
+# Flattened columns (objects one level deep, lists left out) and their types.
+INFER_RECORD_SCHEMA_SQL = RECORD_FIELDS_CTE + f""",
+nested AS (
+    SELECT rid, k || '__' || k2 AS col, json_extract(v, '$."' || k2 || '"') AS v
+    FROM (SELECT rid, k, v, unnest(json_keys(v)) AS k2 FROM top WHERE json_type(v) = 'OBJECT')
+),
+parents AS (SELECT DISTINCT k FROM top WHERE json_type(v) IN ('OBJECT', 'ARRAY')),
+leaves AS (
+    SELECT rid, k AS col, v FROM top WHERE k NOT IN (SELECT k FROM parents)
+    UNION ALL SELECT rid, col, v FROM nested
+),
+kinds AS (
+    SELECT col,
+           count(*) FILTER (WHERE json_type(v) <> 'NULL') AS non_null,
+           list_distinct(list(CASE json_type(v)
+               WHEN 'BIGINT' THEN 'integer' WHEN 'UBIGINT' THEN 'integer'
+               WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VARCHAR' THEN 'string'
+               WHEN 'DOUBLE' THEN 'number' ELSE NULL END)) AS ks,
+           bool_and(regexp_full_match(v->>'$', {ISO_PATTERN_SQL}))
+               FILTER (WHERE json_type(v) = 'VARCHAR') AS all_iso
+    FROM leaves GROUP BY col
+)
+SELECT col AS column_name,
+       CASE WHEN non_null = 0 THEN NULL
+            WHEN ks = ['integer'] THEN 'bigint'
+            WHEN ks = ['boolean'] THEN 'bool'
+            WHEN ks = ['string'] AND all_iso THEN 'timestamp'
+            WHEN ks = ['number'] THEN 'double'
+            ELSE 'text' END AS data_type,
+       non_null < (SELECT count(*) FROM recs) AS nullable
+FROM kinds
+"""
