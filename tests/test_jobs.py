@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from conftest import duck_for, rows_of, sql_rows
 from tidewater.operators import cursors as C
 from tidewater.operators import loader as LD
-from tidewater.plans import incremental, loads, marts, sql
+from tidewater.plans import incremental, loads, repos, sql
 from tidewater.plans.jobs import SKIPPED, WRITTEN, mart_path, run_marts
 from tidewater.sources.tables import Lake
 
@@ -71,7 +71,7 @@ def test_full_refresh_reports_every_stage(spark, small_lake):
 
 def test_empty_window_skips_and_keeps_old_marts(spark, small_lake):
     out = fresh()
-    staged = marts.staged_rows(spark, small_lake)
+    staged = repos.staged_rows(spark, small_lake)
     written = run_marts(spark, staged, out, dt.datetime(2025, 10, 1))
     assert all(r.status == WRITTEN for r in written)
     kept = rows_of(spark.read.parquet(mart_path(out, "repos_per_language")))

@@ -56,3 +56,22 @@ def test_no_python_evaluation_in_query_plans(spark, small_lake, query):
     plan = plan_of(query(spark, small_lake), "simple")
     for marker in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas"):
         assert marker not in plan
+
+
+def test_mart_window_reads_only_recent_raw_versions(spark, small_lake):
+    window = repos.staged_window_rows(spark, small_lake, dt.datetime(2025, 10, 1))
+    pushed = [line for line in plan_of(window, "simple").splitlines()
+              if "FileScan" in line and "raw_repos" in line]
+    assert len(pushed) == 2
+    assert all("GreaterThanOrEqual(updated_at," in line for line in pushed)
+
+
+@pytest.mark.parametrize("lake_name", ["sf0.001", "odd"])
+def test_window_before_upsert_equals_window_after(spark, lake_name):
+    from conftest import lake_folder, rows_of
+
+    folder = lake_folder(lake_name)
+    as_of = dt.datetime(2025, 10, 1)
+    early = repos.staged_window_rows(spark, folder, as_of)
+    late = M.lookback(repos.staged_rows(spark, folder), as_of)
+    assert rows_of(early) == rows_of(late)
