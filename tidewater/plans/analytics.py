@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import mean_rounded
 from tidewater.operators import metrics as MX
 from tidewater.operators.classify import predict_labels, repository_text
 from tidewater.operators.raw import committed, once_per_row_id
@@ -106,3 +109,53 @@ def predict_missing_language(spark: SparkSession, folder: str,
     )
     scored = predict_labels(train, rows, "text", "language", "predicted_language")
     return scored.select("repo_id", "predicted_language")
+
+
+def fork_share_per_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: current repositories, how many are forks, and mean stars of each kind.
+
+    Means are of non-NULL star counts, rounded to one decimal half away from
+    zero; NULL when a kind has no stars recorded.
+    """
+    rows = current_named_rows(spark, folder)
+    lang = default_language()
+    fork = F.col("fork")
+    return rows.groupBy(lang.alias("language")).agg(
+        F.count(F.lit(1)).alias("repo_count"),
+        F.count(F.when(fork, 1)).alias("fork_count"),
+        (F.count(F.when(fork, 1)) / F.count(F.lit(1))).alias("fork_share"),
+        mean_rounded(F.sum(F.when(fork, F.col("stargazers_count"))),
+                     F.count(F.when(fork, F.col("stargazers_count"))), 1).alias("avg_stars_forks"),
+        mean_rounded(F.sum(F.when(~fork, F.col("stargazers_count"))),
+                     F.count(F.when(~fork, F.col("stargazers_count"))), 1)
+        .alias("avg_stars_sources"),
+    )
+
+
+STALE_AFTER_DAYS = 180
+
+
+def stale_repositories(spark: SparkSession, folder: str, as_of=None,
+                       idle_days: int = STALE_AFTER_DAYS) -> DataFrame:
+    """Current, not archived repositories with no update for ``idle_days`` before ``as_of``.
+
+    One row per such repository with its organisation, stars, last update
+    and whole days idle, for clean-up reports per organisation.
+    """
+    import datetime as dt
+
+    as_of = as_of or dt.datetime(2025, 10, 1)
+    instant = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp")
+    rows = current_named_rows(spark, folder).filter(
+        ~F.coalesce(F.col("archived"), F.lit(False))
+        & (F.col("updated_at") < instant - F.make_interval(days=F.lit(idle_days)))
+    )
+    return rows.select(
+        F.col("owner__login").alias("owner_login"),
+        F.col("id").alias("repo_id"),
+        F.col("full_name").alias("repo_full_name"),
+        F.col("stargazers_count").alias("stars"),
+        "updated_at",
+        F.floor((F.unix_micros(instant) - F.unix_micros("updated_at")) / 86_400_000_000)
+        .cast("bigint").alias("days_idle"),
+    )

@@ -875,3 +875,27 @@ SELECT col AS column_name,
        non_null < (SELECT count(*) FROM recs) AS nullable
 FROM kinds
 """
+
+FORK_SHARE_PER_LANGUAGE_SQL = LATEST_CTE + f""",
+cur AS (SELECT * FROM latest WHERE name IS NOT NULL)
+SELECT coalesce(language, 'Unknown') AS language,
+       count(*) AS repo_count,
+       count(*) FILTER (WHERE fork) AS fork_count,
+       count(*) FILTER (WHERE fork) / count(*) AS fork_share,
+       {_rounded('sum(stargazers_count) FILTER (WHERE fork)',
+                 'count(stargazers_count) FILTER (WHERE fork)', 1)} AS avg_stars_forks,
+       {_rounded('sum(stargazers_count) FILTER (WHERE NOT fork)',
+                 'count(stargazers_count) FILTER (WHERE NOT fork)', 1)} AS avg_stars_sources
+FROM cur GROUP BY 1
+"""
+
+# Current, not archived repositories idle for 180 days before 2025-10-01.
+STALE_REPOSITORIES_SQL = LATEST_CTE + """
+SELECT owner__login AS owner_login, id AS repo_id, full_name AS repo_full_name,
+       stargazers_count AS stars, updated_at,
+       CAST(floor((epoch_us(TIMESTAMPTZ '2025-10-01 00:00:00+00') - epoch_us(updated_at))
+                  / 86400000000) AS BIGINT) AS days_idle
+FROM latest
+WHERE name IS NOT NULL AND NOT coalesce(archived, false)
+  AND updated_at < TIMESTAMPTZ '2025-10-01 00:00:00+00' - INTERVAL 180 DAY
+"""
