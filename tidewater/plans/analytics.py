@@ -35,7 +35,9 @@ def topic_repo_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     lk = lake(spark, folder)
     staged = stage(current_rows(spark, lk), keep=("_row_id",)).select("repo_id", "stars", "_row_id")
-    children = once_per_row_id(lk.raw_repo_topics).select(
+    # Copies of a child row carry the same topic and parent, so the one
+    # deduplication on (topic, repository) also removes them.
+    children = lk.raw_repo_topics.select(
         F.col("_parent_id").alias("_row_id"), F.col("value").alias("topic")
     )
     carried = children.join(staged, "_row_id").dropDuplicates(["topic", "repo_id"])
