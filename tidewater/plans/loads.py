@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidewater.operators import cursors as C
 from tidewater.operators import loader as LD
 from tidewater.operators import marts as M
+from tidewater.operators import walk_cursors as WC
 from tidewater.operators import walks as W
 from tidewater.operators.raw import committed, once_per_row_id
 from tidewater.operators.records import record_time
@@ -38,9 +39,14 @@ def committed_state(lk: Lake) -> DataFrame:
     return committed(lk.cursor_state, lk.load_ledger, load_col="load_id")
 
 
-def run_load(lk: Lake, clock: dt.datetime | None = None) -> StepResult:
+def run_load(lk: Lake, clock: dt.datetime | None = None,
+             cursor_per_walk: bool = False) -> StepResult:
     """Load every complete waiting walk into ``lk.out`` as one load per walk.
 
+    By default every walk is admitted against its organisation's stored
+    cursor. With ``cursor_per_walk`` the walks of an organisation are taken
+    in order of their last response, each against the cursor the earlier
+    ones left, so a record returned by two walks is loaded once.
     Returns the number of root rows written, or ``skipped`` when no walk
     admits a record (nothing is written then and every cursor stays).
     """
@@ -50,7 +56,17 @@ def run_load(lk: Lake, clock: dt.datetime | None = None) -> StepResult:
     walked = W.walked_records(pages)
     state = committed_state(lk)
     recs = walked.withColumn("updated_at", record_time("updated_at"))
-    admitted = C.admit_new(C.with_cursor(recs, state))
+    advanced = None
+    if cursor_per_walk:
+        recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
+        stored = C.current_cursors(state).withColumnRenamed("source", "org")
+        order = WC.walk_order(pages)
+        admitted = WC.admit_walk_by_walk(recs, order, stored)
+        advanced = WC.cursors_after(
+            recs, stored, admitted.select("org").distinct()
+        ).withColumnRenamed("org", "source")
+    else:
+        admitted = C.admit_new(C.with_cursor(recs, state))
     loads = LD.walk_loads(pages).persist(StorageLevel.MEMORY_AND_DISK)
     rows = LD.admitted_with_loads(admitted, loads).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -60,7 +76,7 @@ def run_load(lk: Lake, clock: dt.datetime | None = None) -> StepResult:
         out = lk.out
         result = write_observed_append(LD.root_rows(rows), table_path(out, RAW_REPOS), "ingest")
         LD.child_rows(rows).write.mode("append").parquet(table_path(out, RAW_REPO_TOPICS))
-        new_state = LD.state_rows_for(rows, lk.cursor_state, now)
+        new_state = LD.state_rows_for(rows, lk.cursor_state, now, advanced)
         new_state.write.mode("append").parquet(table_path(out, CURSOR_STATE))
         # The ledger goes last: until it is written the loads do not exist.
         # Walks that admitted nothing leave no load.
@@ -71,6 +87,7 @@ def run_load(lk: Lake, clock: dt.datetime | None = None) -> StepResult:
     finally:
         rows.unpersist()
         loads.unpersist()
+        recs.unpersist()
 
 
 def write_observed_append(df: DataFrame, path: str, name: str) -> StepResult:
