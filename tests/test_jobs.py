@@ -101,3 +101,16 @@ def test_layer_summary_counts_files_and_zero_for_missing(spark, small_lake):
     assert got["raw"].files >= 7 and got["staging"].files >= 1 and got["marts"].files >= 2
     empty = loads.layer_files(spark, {"marts": [fresh() + "/nothing"]}).collect()
     assert [(r.layer, r.files, r.megabytes) for r in empty] == [("marts", 0, 0.0)]
+
+
+def test_quarantine_keeps_unusable_bodies_unchanged(spark, odd_lake):
+    from tidewater.plans import ingest
+
+    out = fresh() + "/quarantine"
+    listed = ingest.quarantine_bad_pages(spark, odd_lake, out_path=out)
+    stored = spark.read.parquet(out)
+    pages = Lake(spark, odd_lake).api_pages
+    same = stored.join(pages.select("page_id", F.col("body").alias("_orig")), "page_id")
+    assert same.count() == stored.count() == listed.count() > 0
+    assert same.filter(F.col("body") != F.col("_orig")).count() == 0
+    assert set(r.reason for r in listed.collect()) <= {"http_error", "unparseable"}

@@ -12,6 +12,7 @@ from tidewater.operators import walks as W
 from tidewater.operators.records import NESTED_TYPE, record_time, topics_or_empty
 from tidewater.operators.raw import committed
 from tidewater.plans.repos import lake
+from tidewater.session import fresh_dir
 from tidewater.sources.pages import is_usable, objects_only, page_index, parsed_records
 
 
@@ -48,14 +49,15 @@ def unusable_pages(pages: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_pages(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """Set aside unusable responses with the reason.
+    """Set aside unusable responses, with the reason, in a quarantine table.
 
-    With ``out_path`` the unusable rows, bodies unchanged, are also appended
-    to that quarantine table.
+    The unusable rows, bodies unchanged, are appended to ``out_path`` (a
+    fresh working folder when not given); the result lists what was set
+    aside, read back from there.
     """
-    bad = unusable_pages(_pages(spark, folder))
-    if out_path:
-        bad.write.mode("append").parquet(out_path)
+    out_path = out_path or fresh_dir(spark, "quarantine") + "/api_pages"
+    unusable_pages(_pages(spark, folder)).write.mode("append").parquet(out_path)
+    bad = spark.read.parquet(out_path)
     return bad.select(
         "page_id", "fetch_id", "org", "page_no", "status", "reason",
         F.length("body").cast("int").alias("body_chars"),
