@@ -45,7 +45,7 @@ def test_latest_version_is_limited_before_the_shuffle(spark, small_lake):
 QUERIES = [
     staging.stage_repos_append, staging.upsert_latest_per_repo, marts.mart_daily_activity,
     marts.backfill_language_mart, history.repo_version_history, history.replay_loads_in_order,
-    audit.load_ledger_report, audit.verify_cursor_state, ingest.advance_cursor,
+    audit.load_ledger_report, audit.verify_cursor_state, ingest.advanced_cursor_values,
     ingest.page_walk_health, analytics.top_repos_per_language, analytics.topic_repo_counts,
     analytics.approx_top_topics,
 ]

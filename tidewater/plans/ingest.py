@@ -101,8 +101,12 @@ def incremental_boundary_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return admitted_records(spark, folder).select("fetch_id", "org", "id", "updated_at", "cursor")
 
 
-def advance_cursor(spark: SparkSession, folder: str) -> DataFrame:
-    """Each organisation's new cursor text and boundary ids after its load."""
+def advanced_cursor_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Each organisation's new cursor text and boundary ids, computed without loading.
+
+    :func:`tidewater.plans.loads.advance_cursor` stores the same values with
+    the load that admits the records.
+    """
     adv = C.advanced_cursors(admitted_records(spark, folder))
     return adv.select("source", iso_utc_text("cursor").alias("last_value"), "boundary_ids")
 

@@ -212,3 +212,20 @@ def layer_summary(spark: SparkSession, folder: str, out_root: str | None = None)
         "staging": [staging_path(out_root)],
         "marts": [f"{out_root}/marts"],
     })
+
+
+def advance_cursor(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
+    """Each organisation's new cursor and boundary ids, as committed with its load.
+
+    Runs the load into ``out_root`` (a fresh working folder when not given)
+    and returns the cursor state rows written in the same commit as the load:
+    only state of loads with a ledger row is read back.
+    """
+    out_root = out_root or fresh_dir(spark, "advance")
+    run_load(Lake(spark, [folder, out_root]))
+    out = Lake(spark, out_root)
+    if not out.has(LOAD_LEDGER):
+        return spark.createDataFrame([], "source string, last_value string, boundary_ids array<bigint>")
+    return committed(out.cursor_state, out.load_ledger, load_col="load_id").select(
+        "source", "last_value", "boundary_ids"
+    )
