@@ -11,7 +11,7 @@ from tidewater.operators import normalize as N
 from tidewater.operators import walks as W
 from tidewater.operators.records import NESTED_TYPE, record_time, topics_or_empty
 from tidewater.operators.raw import committed
-from tidewater.plans.repos import lake
+from tidewater.plans.repos import lake, raw_rows
 from tidewater.session import fresh_dir
 from tidewater.sources.pages import is_usable, objects_only, page_index, parsed_records
 
@@ -178,3 +178,23 @@ def assign_lineage_ids(spark: SparkSession, folder: str) -> DataFrame:
         N.row_id(load_id, "page_id", "position").alias("row_id"),
         load_id.alias("load_id"),
     )
+
+
+def cursor_lag_per_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per organisation: newest committed update, newest waiting record, and the lag.
+
+    ``lag_hours`` is how far the waiting pages run ahead of what the lake
+    holds (NULL when either side is missing): a freshness alert for loads
+    that fall behind. Both sides are per-organisation aggregates joined once.
+    """
+    lk = lake(spark, folder)
+    named = raw_rows(spark, lk, dedupe=False).filter(F.col("owner__login").isNotNull())
+    committed_top = named.groupBy(F.col("owner__login").alias("source")).agg(
+        F.max("updated_at").alias("newest_committed")
+    )
+    waiting_top = W.walked_records(lk.api_pages).groupBy(F.col("org").alias("source")).agg(
+        F.max(record_time("updated_at")).alias("newest_waiting")
+    )
+    both = committed_top.join(waiting_top, "source", "full")
+    lag = (F.unix_micros("newest_waiting") - F.unix_micros("newest_committed")) / 3.6e9
+    return both.select("source", "newest_committed", "newest_waiting", lag.alias("lag_hours"))

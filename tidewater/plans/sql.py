@@ -899,3 +899,20 @@ FROM latest
 WHERE name IS NOT NULL AND NOT coalesce(archived, false)
   AND updated_at < TIMESTAMPTZ '2025-10-01 00:00:00+00' - INTERVAL 180 DAY
 """
+
+# Per source: newest committed update, newest waiting (walked) record, lag in hours.
+CURSOR_LAG_PER_SOURCE_SQL = WALK_CTE + """,
+raw_all AS (
+    SELECT _load_id, owner__login, updated_at FROM raw_repos
+    UNION ALL SELECT _load_id, owner__login, updated_at FROM raw_repos_early
+),
+ctop AS (
+    SELECT owner__login AS source, max(updated_at) AS newest_committed FROM raw_all
+    WHERE _load_id IN (SELECT load_id FROM load_ledger) AND owner__login IS NOT NULL
+    GROUP BY 1
+),
+wtop AS (SELECT org AS source, max(updated_at) AS newest_waiting FROM walked GROUP BY 1)
+SELECT coalesce(c.source, w.source) AS source, c.newest_committed, w.newest_waiting,
+       (epoch_us(w.newest_waiting) - epoch_us(c.newest_committed)) / 3.6e9 AS lag_hours
+FROM ctop c FULL JOIN wtop w ON c.source = w.source
+"""
