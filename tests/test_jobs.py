@@ -114,3 +114,30 @@ def test_quarantine_keeps_unusable_bodies_unchanged(spark, odd_lake):
     assert same.count() == stored.count() == listed.count() > 0
     assert same.filter(F.col("body") != F.col("_orig")).count() == 0
     assert set(r.reason for r in listed.collect()) <= {"http_error", "unparseable"}
+
+
+def test_staged_table_is_written_newest_first(spark, odd_lake):
+    from tidewater.plans.jobs import run_staging, staging_path
+
+    out = fresh()
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        run_staging(Lake(spark, odd_lake), out)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    staged = spark.read.parquet(staging_path(out)).select(
+        F.input_file_name().alias("f"), F.monotonically_increasing_id().alias("pos"), "updated_at"
+    )
+    by_file = {}
+    for r in staged.collect():
+        by_file.setdefault(r.f, []).append((r.pos, r.updated_at))
+    ranges = []
+    for name in sorted(by_file):
+        times = [t for _, t in sorted(by_file[name]) if t is not None]
+        assert times == sorted(times, reverse=True)
+        if times:
+            ranges.append((times[0], times[-1]))
+    # Files in name order hold ever older rows: each file's newest row is no
+    # newer than the previous file's oldest.
+    for (_, low_of_previous), (high_of_next, _) in zip(ranges, ranges[1:]):
+        assert high_of_next <= low_of_previous

@@ -20,7 +20,7 @@ from pyspark.sql.utils import AnalysisException
 
 from tidewater.operators import marts as M
 from tidewater.operators.raw import committed_raw
-from tidewater.operators.staging import stage
+from tidewater.operators.staging import recent_first, stage
 from tidewater.operators.upsert import latest_per_key
 from tidewater.session import configure
 from tidewater.sources.tables import Lake
@@ -65,7 +65,9 @@ def run_staging(lake: Lake, out_root: str, mode: str = "upsert") -> StepResult:
     if rows.isEmpty():
         return StepResult("staging", SKIPPED, 0)
     current = latest_per_key(rows) if mode == "upsert" else rows
-    return write_observed(stage(current), staging_path(out_root), "staging")
+    # Newest first: each file then covers a narrow range of update times, so
+    # the marts' lookback filter skips every file but the newest ones.
+    return write_observed(recent_first(stage(current)), staging_path(out_root), "staging")
 
 
 # A mart is a function from the lookback window's rows to its table.
