@@ -101,12 +101,18 @@ def run_increment(
     if done is not None:
         new_loads = new_loads.join(done.filter(F.col("run") <= prev).select("load_id"),
                                    "load_id", "left_anti")
-    if new_loads.isEmpty():
+    first_new = new_loads.agg(F.min("load_id")).first()[0]
+    if first_new is None:
         return StepResult(MART, SKIPPED, 0)
 
+    # Load ids start with fixed-width epoch seconds and loads are appended in
+    # that order, so a pushed lower bound on the id lets the scans skip files
+    # and row groups of older loads; the semi join then keeps exactly the new
+    # loads.
     raw = align_by_name(
-        lk.raw_repos.select(*STATE_COLUMNS),
-        lk.raw_repos_early.select(*[c for c in STATE_COLUMNS if c != "language"]),
+        lk.raw_repos.select(*STATE_COLUMNS).filter(F.col("_load_id") >= first_new),
+        lk.raw_repos_early.select(*[c for c in STATE_COLUMNS if c != "language"])
+        .filter(F.col("_load_id") >= first_new),
     ).select(*STATE_COLUMNS)
     incoming = committed(raw, new_loads)
     before = _read(spark, f"{root}/current/v{prev}") if prev else None
