@@ -59,6 +59,8 @@ def test_failed_ledger_write_leaves_load_invisible(spark, small_lake, monkeypatc
     clean = loads.run_load(Lake(spark, [small_lake, fresh()]))
     assert redo.rows == clean.rows
     assert committed_roots(spark, out) == clean.rows
+    # The retry rewrote the failed attempt's load folders instead of adding copies.
+    assert Lake(spark, out).raw_repos.count() == clean.rows
 
 
 def test_full_refresh_reports_every_stage(spark, small_lake):

@@ -55,7 +55,7 @@ def test_child_rows_rebuild_the_original_lists(spark):
         [("r1", ["b", "a", "b"]), ("r2", []), ("r3", None), ("r4", ["x"])],
         "_row_id string, topics array<string>",
     )
-    rows = recs.select("_row_id", F.struct(F.col("topics")).alias("rec"))
+    rows = recs.select("_row_id", F.lit("1.1").alias("_load_id"), F.struct(F.col("topics")).alias("rec"))
     children = LD.child_rows(rows)
     rebuilt = topic_lists(recs.select("_row_id"), children)
     got = {r._row_id: r.topics for r in rebuilt.collect()}

@@ -5,7 +5,9 @@ in a lake folder. The commit order makes a load all-or-nothing for readers:
 root rows, child rows and the advanced cursor are appended first, and the
 ledger row last. Readers only see loads with a ledger row, and cursors are
 read only from committed state, so a job that dies part-way leaves nothing
-visible and no cursor moved; rerunning it writes the same ids again.
+visible and no cursor moved. Root and child rows are stored one folder per
+load id and written with dynamic partition overwrite, so rerunning a load
+replaces its folder instead of adding a second copy.
 """
 
 from __future__ import annotations
@@ -74,8 +76,8 @@ def run_load(lk: Lake, clock: dt.datetime | None = None,
         if rows.count() == 0:
             return StepResult("ingest", SKIPPED, 0)
         out = lk.out
-        result = write_observed_append(LD.root_rows(rows), table_path(out, RAW_REPOS), "ingest")
-        LD.child_rows(rows).write.mode("append").parquet(table_path(out, RAW_REPO_TOPICS))
+        result = write_observed_loads(LD.root_rows(rows), table_path(out, RAW_REPOS), "ingest")
+        LD.write_loads(LD.child_rows(rows), table_path(out, RAW_REPO_TOPICS))
         new_state = LD.state_rows_for(rows, lk.cursor_state, now, advanced)
         new_state.write.mode("append").parquet(table_path(out, CURSOR_STATE))
         # The ledger goes last: until it is written the loads do not exist.
@@ -90,10 +92,10 @@ def run_load(lk: Lake, clock: dt.datetime | None = None,
         recs.unpersist()
 
 
-def write_observed_append(df: DataFrame, path: str, name: str) -> StepResult:
-    """Append ``df`` to ``path`` and return the number of rows written."""
+def write_observed_loads(df: DataFrame, path: str, name: str) -> StepResult:
+    """Write rows of whole loads (see ``write_loads``) and count them while writing."""
     obs = Observation(name)
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    LD.write_loads(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
     return StepResult(name, WRITTEN, int(obs.get["rows"]))
 
 

@@ -3,8 +3,9 @@
 All timestamps in the lake are UTC instants. Jobs therefore pin the session
 time zone to UTC (so ``timestamp -> timestamp_ntz`` casts and ``to_date`` give
 UTC wall-clock values), keep ANSI mode on (so bad casts fail instead of
-silently producing NULL or wrapped values) and write Parquet timestamps as
-INT64 microseconds rather than the legacy INT96.
+silently producing NULL or wrapped values), write Parquet timestamps as
+INT64 microseconds rather than the legacy INT96, and read partition folder
+values (load ids) as strings.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Loads are stored one folder per load id; ids must stay strings rather
+    # than be read back as numbers.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
 }
 
 
