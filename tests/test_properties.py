@@ -72,3 +72,19 @@ def test_staged_window_matches_staged_table_on_every_lake_day(spark, small_lake)
         early = repos.staged_window_rows(spark, small_lake, as_of, 3)
         late = M.lookback(repos.staged_rows(spark, small_lake), as_of, 3)
         assert rows_of(early) == rows_of(late)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 10**6), st.integers(-50, 50)), min_size=1, max_size=60,
+                unique_by=lambda t: t[0]),
+       st.integers(1, 7))
+def test_running_totals_equal_a_single_window(spark, rows, slices):
+    from pyspark.sql import Window
+
+    from tidewater.operators.sequence import running_totals
+
+    df = spark.createDataFrame(rows, "k bigint, v bigint")
+    got = running_totals(df, [F.col("k")], {"pos": F.lit(1), "total": F.col("v")}, slices)
+    w = Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("k", "v", F.count(F.lit(1)).over(w).alias("pos"), F.sum("v").over(w).alias("total"))
+    assert sorted(got.select("k", "v", "pos", "total").collect()) == sorted(want.collect())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import load_number
 from tidewater.operators import history as H
+from tidewater.operators import sequence as S
 from tidewater.operators.raw import align_by_name, committed, once_per_row_id
 from tidewater.operators.upsert import latest_per_key, version_order
 from tidewater.plans.repos import lake, raw_rows
@@ -115,13 +116,11 @@ def replay_loads_in_order(spark: SparkSession, folder: str) -> DataFrame:
     ordered = lk.load_ledger.join(
         loads_with_rows.withColumnRenamed("_load_id", "load_id"), "load_id", "left_semi"
     )
-    # One row per load: the window has a single partition over the load list.
-    steps = ordered.select(
-        F.col("load_id").alias("_load_id"),
-        F.row_number().over(
-            Window.orderBy(F.col("inserted_at").asc_nulls_last(), load_number("load_id").asc_nulls_last())
-        ).cast("int").alias("step"),
-    )
+    steps = S.running_totals(
+        ordered.select("load_id", "inserted_at"),
+        [F.col("inserted_at").asc_nulls_last(), load_number("load_id").asc_nulls_last()],
+        {"step": F.lit(1)},
+    ).select(F.col("load_id").alias("_load_id"), F.col("step").cast("int").alias("step"))
     stepped = rows.select("_load_id", "_row_id", "id").join(steps, "_load_id")
     first = stepped.groupBy("id").agg(F.min("step").alias("first_step"))
     per_pair = stepped.select("_load_id", "step", "id").distinct().join(first, "id")
@@ -130,10 +129,7 @@ def replay_loads_in_order(spark: SparkSession, folder: str) -> DataFrame:
         F.sum((F.col("first_step") == F.col("step")).cast("int")).alias("_new_ids"),
     )
     counts = stepped.groupBy("_load_id").agg(F.countDistinct("_row_id").alias("rows_in_load"))
-    growth = per_load.withColumn(
-        "ids_after",
-        F.sum("_new_ids").over(Window.orderBy("step").rowsBetween(Window.unboundedPreceding, 0)),
-    )
+    growth = S.running_totals(per_load, [F.col("step")], {"ids_after": F.col("_new_ids")})
     return growth.join(counts, "_load_id").select(
         F.col("_load_id").alias("load_id"),
         "step",
