@@ -22,7 +22,6 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidewater.functions import mean_rounded
 from tidewater.operators import marts as M
@@ -30,7 +29,7 @@ from tidewater.operators.raw import align_by_name, committed
 from tidewater.operators.staging import default_language
 from tidewater.operators.upsert import merge_versions
 from tidewater.plans.jobs import SKIPPED, StepResult, mart_path, write_observed
-from tidewater.sources.tables import Lake
+from tidewater.sources.tables import Lake, read_if_exists
 from tidewater.session import fresh_dir
 
 LAKE_AS_OF = dt.datetime(2025, 10, 1)
@@ -43,17 +42,8 @@ MART = "repos_per_language"
 QUARTER_ENDS = (dt.datetime(2025, 4, 1), dt.datetime(2025, 7, 1), dt.datetime(2025, 9, 1))
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return None
-        raise
-
-
 def last_run(spark: SparkSession, root: str) -> int:
-    runs = _read(spark, f"{root}/runs")
+    runs = read_if_exists(spark, f"{root}/runs")
     if runs is None:
         return 0
     return int(runs.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0])
@@ -96,7 +86,7 @@ def run_increment(
     ledger = lk.load_ledger
     if until is not None:
         ledger = ledger.filter(F.col("inserted_at") <= F.lit(until).cast("timestamp"))
-    done = _read(spark, f"{root}/processed")
+    done = read_if_exists(spark, f"{root}/processed")
     new_loads = ledger.select("load_id")
     if done is not None:
         new_loads = new_loads.join(done.filter(F.col("run") <= prev).select("load_id"),
@@ -115,7 +105,7 @@ def run_increment(
         .filter(F.col("_load_id") >= first_new),
     ).select(*STATE_COLUMNS)
     incoming = committed(raw, new_loads)
-    before = _read(spark, f"{root}/current/v{prev}") if prev else None
+    before = read_if_exists(spark, f"{root}/current/v{prev}") if prev else None
     if before is None:
         before = incoming.limit(0)
     after, changed, replaced = merge_versions(before, incoming)
@@ -123,7 +113,7 @@ def run_increment(
 
     cutoff = M.cutoff_literal(before, "updated_at", as_of, lookback_days)
     delta = contributions(changed, 1, cutoff).unionByName(contributions(replaced, -1, cutoff))
-    old_sums = _read(spark, f"{root}/sums/v{prev}") if prev else None
+    old_sums = read_if_exists(spark, f"{root}/sums/v{prev}") if prev else None
     if old_sums is not None:
         delta = old_sums.unionByName(delta)
     sums = delta.groupBy("language").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])

@@ -38,6 +38,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a Parquet table, or ``None`` when nothing was written at ``path`` yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one table of a lake folder."""
     return spark.read.parquet(table_path(folder, name))
