@@ -29,10 +29,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import sys
 import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
@@ -119,7 +121,12 @@ class PagedApiSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
-    """Make ``spark.read.format("paged_api")`` available in this session."""
+    """Make ``spark.read.format("paged_api")`` available in this session.
+
+    The source is sent to the Python workers by value, so executors read
+    pages without this package being installed on them.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(PagedApiSource)
 
 
