@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidewater.llm import shingle_join
+from tidewater.llm import decontaminate, repeated_spans, shingle_join
 from tidewater.sources.tables import table_path
 
 
@@ -12,6 +13,23 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's words inside benchmark passages, and which benchmark items they come from."""
+    marked = decontaminate.mark_contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return marked.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated",
+    )
+
+
+def without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the 50-word runs that an earlier document has."""
+    kept = repeated_spans.remove_repeated_spans(_table(spark, folder, "documents"))
+    # White space is evened out, so equal words give an equal digest.
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: equal to 85 percent or more in their 4-word shingles."""
     return shingle_join.near_duplicate_components(_table(spark, folder, "documents"))
