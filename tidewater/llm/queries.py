@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import decontaminate, repeated_spans, shingle_join
+from tidewater.llm import byte_bpe, decontaminate, repeated_spans, shingle_join
 from tidewater.sources.tables import table_path
 
 
@@ -30,6 +32,18 @@ def without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
 
 
+def tokenised_documents(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
+    """Each document as byte-level BPE tokens and back: digests of the ids and of the decoded text.
+
+    ``ranks_path`` defaults to the multilingual rank file in ``TOKENIZER_DIR``.
+    """
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    tokens = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", "text"), ranks_path)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    digested = tokens.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), "token_ids")
+    return byte_bpe.decode(digested, ranks_path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: equal to 85 percent or more in their 4-word shingles."""
     return shingle_join.near_duplicate_components(_table(spark, folder, "documents"))
