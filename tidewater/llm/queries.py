@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import byte_bpe, decontaminate, repeated_spans, shingle_join
+from tidewater.llm import byte_bpe, compression, decontaminate, quality, repeated_spans, shingle_join, toxicity
 from tidewater.sources.tables import table_path
 
 
@@ -44,6 +44,26 @@ def tokenised_documents(spark: SparkSession, folder: str, ranks_path: str | None
     return byte_bpe.decode(digested, ranks_path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def _judged(spark: SparkSession, folder: str, scores, parts: int, part: int) -> DataFrame:
+    """Scores of all documents, learned from the labels outside the held-out part."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    scored = scores(docs.select("doc_id", "text"), labels.where(~compression.held_out(F.col("doc_id"), parts, part)))
+    return scored.select(
+        "doc_id", compression.held_out(F.col("doc_id"), parts, part).alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"),
+    )
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic."""
+    return _judged(spark, folder, toxicity.toxicity_scores, 4, 2)
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    return _judged(spark, folder, quality.quality_scores, 5, 0)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: equal to 85 percent or more in their 4-word shingles."""
     return shingle_join.near_duplicate_components(_table(spark, folder, "documents"))
