@@ -7,9 +7,9 @@ The join runs in three steps.
    collapse to one representative.
 2. Representatives that share a band key may be linked. Each key links its
    members to one hub, never to each other, and the connected components of
-   these hints split the corpus into groups that are compared on their own. At
-   the default settings a pair at the threshold shares no key with a
-   probability under 1e-9.
+   these hints split the corpus into groups that are compared on their own. There
+   are enough keys that a pair at the threshold shares none with a probability
+   under 1e-9.
 3. Inside a group a signature tree holds, per node, the OR of its documents'
    token bitmaps and their range of set sizes. A traversal of two nodes at a
    time drops every pair of nodes whose largest possible overlap is too small;
@@ -22,6 +22,7 @@ and are skipped, so copies never expand into all pairs.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,7 +34,8 @@ from tidewater.llm.components import connected_components
 from tidewater.llm.text import RangeHash, byte_codes, mixed, spaced_words, text_chunks, word_hashes, word_spans
 from tidewater.session import fresh_dir
 
-BANDS, BAND_ROWS = 44, 6
+#: Min-hashes per band key, and the chance that a pair at the threshold shares no key.
+BAND_ROWS, MISSED = 6, 1e-9
 BITMAP_BITS = 4096
 LEAF = 32
 #: Shingles of all documents that one comparison task holds from each block.
@@ -59,10 +61,11 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarr
     return sets
 
 
-def _sketches(n: int):
+def _sketches(n: int, percent: int):
+    n_bands = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** BAND_ROWS)) if percent < 100 else 1
     rng = np.random.default_rng(7)
-    factors = rng.integers(0, 1 << 32, BANDS * BAND_ROWS, np.uint32) | np.uint32(1)
-    shifts = rng.integers(0, 1 << 32, BANDS * BAND_ROWS, np.uint32)
+    factors = rng.integers(0, 1 << 32, n_bands * BAND_ROWS, np.uint32) | np.uint32(1)
+    shifts = rng.integers(0, 1 << 32, n_bands * BAND_ROWS, np.uint32)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,21 +74,21 @@ def _sketches(n: int):
                 sizes = np.array([len(s) for s in sets])
                 full = np.flatnonzero(sizes)
                 marks = np.zeros((2, len(sets)), np.uint64)
-                keys = np.zeros((len(sets), BANDS), np.uint64)
+                keys = np.zeros((len(sets), n_bands), np.uint64)
                 if len(full):
                     flat = np.concatenate([sets[i] for i in full])
                     begin = np.concatenate(([0], np.cumsum(sizes[full])[:-1]))
                     marks[0, full] = np.add.reduceat(flat, begin)
                     marks[1, full] = np.add.reduceat(mixed(flat), begin)
                     short = (flat >> np.uint64(32)).astype(np.uint32)
-                    for band in range(BANDS):
+                    for band in range(n_bands):
                         key = np.full(len(full), band, np.uint64)
                         for k in range(band * BAND_ROWS, (band + 1) * BAND_ROWS):
                             low = np.minimum.reduceat(short * factors[k] + shifts[k], begin)
                             key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + low)
                         keys[full, band] = key
                 bands = pa.ListArray.from_arrays(
-                    pa.array(np.arange(len(sets) + 1) * BANDS, pa.int32()), pa.array(keys.view(np.int64).ravel())
+                    pa.array(np.arange(len(sets) + 1) * n_bands, pa.int32()), pa.array(keys.view(np.int64).ravel())
                 )
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(row, len(sets)), pa.array(sizes, pa.int64()),
@@ -205,7 +208,7 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, percent:
     root = fresh_dir(spark, "shingles")
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     docs.mapInArrow(
-        _sketches(shingle_words), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
+        _sketches(shingle_words, percent), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
     ).write.parquet(f"{root}/sketches")
     sketches = spark.read.parquet(f"{root}/sketches")
     same = ["set_a", "set_b", "n_shingles"]
