@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,3 +47,22 @@ def might_contain(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def pair_key(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """One key for a pair of 64-bit values."""
     return mixed(mixed(a) + b)
+
+
+def matched_rows(df: DataFrame, keys: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
+    """Split ``df`` before a join on ``column``: rows that may match ``keys``, and rows that cannot.
+
+    A shuffled join with a few of many wide rows then moves those few only.
+    """
+    key = F.xxhash64(column).alias("_key")
+    table = df.sparkSession.sparkContext.broadcast(bloom_filter(keys.select(key.alias("key"))))
+
+    def kept(held: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = might_contain(table.value, batch["_key"].to_numpy().view(np.uint64))
+                yield batch.drop_columns(["_key"]).filter(pa.array(found == held))
+
+        return df.select("*", key).mapInArrow(run, df.schema)
+
+    return kept(True), kept(False)

@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.llm.bloom import bloom_filter, might_contain, pair_key
+from tidewater.llm.bloom import bloom_filter, matched_rows, might_contain, pair_key
 from tidewater.llm.text import RangeHash, byte_codes, spaced_words, text_chunks, word_hashes, word_spans
 from tidewater.session import fresh_dir
 
@@ -181,11 +181,14 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
     first = windows.groupBy("node", "path").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("high"))
     repeated = later(shared, classes).union(later(windows, first.where("earliest < high").drop("high")))
     # The list holds paths and windows of one document, so the document's length bounds it.
-    repeated = repeated.groupBy("doc_id").agg(F.collect_set("path").alias("_repeated"))
+    repeated.groupBy("doc_id").agg(F.collect_set("path").alias("_repeated")).write.parquet(f"{root}/repeated")
+    repeated = spark.read.parquet(f"{root}/repeated")
 
     docs = docs.drop("n_words", "n_removed")
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema), "n_words long, n_removed long"])
-    return docs.join(repeated, "doc_id", "left").mapInArrow(_cut(window, [*docs.columns, "n_words", "n_removed"]), schema)
+    some, others = matched_rows(docs, repeated, "doc_id")
+    marked = some.join(repeated, "doc_id", "left").unionByName(others, allowMissingColumns=True)
+    return marked.mapInArrow(_cut(window, [*docs.columns, "n_words", "n_removed"]), schema)
 
 
 def _pair_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

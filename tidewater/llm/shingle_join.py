@@ -30,6 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.llm.bloom import matched_rows
 from tidewater.llm.components import connected_components
 from tidewater.llm.text import RangeHash, byte_codes, mixed, spaced_words, text_chunks, word_hashes, word_spans
 from tidewater.session import fresh_dir
@@ -246,7 +247,8 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, percent:
         )
     )
     links = (
-        docs.join(placed, "doc_id")
+        matched_rows(docs, members, "doc_id")[0]
+        .join(placed, "doc_id")
         .groupBy("bin", "block_pair", "other")
         .applyInArrow(_compare(shingle_words, percent), "a long, b long")
     )
