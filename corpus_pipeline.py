@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.bloom import matched_rows
 from tidewater.llm.byte_bpe import encode
 from tidewater.llm.decontaminate import drop_contaminated
 from tidewater.llm.repeated_spans import remove_repeated_spans
@@ -35,7 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     groups = near_duplicate_components(docs, shingle_words=5, percent=80)
     copies = groups.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    some, others = matched_rows(docs, copies, "doc_id")
+    return some.join(copies, "doc_id", "left_anti").select(docs.columns).union(others)
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
