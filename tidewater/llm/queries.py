@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm import byte_bpe, compression, decontaminate, quality, repeated_spans, shingle_join, toxicity
+from tidewater.llm import (
+    byte_bpe, compression, decontaminate, neighbours, page_text, piece_counts, quality, repeated_spans, shingle_join, toxicity,
+)
 from tidewater.sources.tables import table_path
 
 
@@ -67,3 +69,22 @@ def good_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near copies: equal to 85 percent or more in their 4-word shingles."""
     return shingle_join.near_duplicate_components(_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every 50th one."""
+    return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_text(_table(spark, folder, "pages").select("page_id", "url", "html"))
+
+
+def document_piece_counts(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Each document's number of pieces under a unigram vocabulary.
+
+    ``model_path`` defaults to the sentencepiece model in ``TOKENIZER_DIR``.
+    """
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return piece_counts.count_pieces(_table(spark, folder, "documents").select("doc_id", "text"), model_path).drop("text")
