@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tidewater.llm import (
     byte_bpe, compression, decontaminate, neighbours, page_text, piece_counts, quality, repeated_spans, shingle_join, toxicity,
 )
+from tidewater.session import configure
 from tidewater.sources.tables import table_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(folder, name))
+    return configure(spark).read.parquet(table_path(folder, name))
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
