@@ -18,7 +18,7 @@ from tidewater.llm.decontaminate import drop_contaminated
 from tidewater.llm.repeated_spans import remove_repeated_spans
 from tidewater.llm.shingle_join import near_duplicate_components
 from tidewater.llm.toxicity import drop_toxic as without_toxic
-from tidewater.session import fresh_dir
+from tidewater.session import configure, fresh_dir
 from tidewater.sources.tables import table_path
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -26,7 +26,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the toxicity model rejects."""
-    return without_toxic(docs, spark.read.parquet(table_path(sf_dir, "labels")))
+    return without_toxic(docs, configure(spark).read.parquet(table_path(sf_dir, "labels")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,6 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     The one with the smallest ``doc_id`` stays. Documents without an id stay.
     """
+    configure(spark)
     groups = near_duplicate_components(docs, shingle_words=5, percent=80)
     copies = groups.where("component_id < doc_id").select("doc_id").distinct()
     some, others = matched_rows(docs, copies, "doc_id")
@@ -42,6 +43,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of 50 words that an earlier document has; drop documents of which nothing is left."""
+    configure(spark)
     kept = remove_repeated_spans(docs).where("n_removed = 0 OR n_removed < n_words")
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -50,11 +52,12 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold ten words in a row of a benchmark item."""
-    return drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    return drop_contaminated(docs, configure(spark).read.parquet(table_path(sf_dir, "benchmark")))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every document; the ids are ready for training."""
+    configure(spark)
     tokens = encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     return tokens.select("doc_id", "lang", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids")
 
@@ -70,7 +73,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table of ``sf_dir``."""
-    docs, root = spark.read.parquet(table_path(sf_dir, "documents")), fresh_dir(spark, "corpus")
+    docs, root = configure(spark).read.parquet(table_path(sf_dir, "documents")), fresh_dir(spark, "corpus")
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{root}/{number}")
         docs = spark.read.parquet(f"{root}/{number}")

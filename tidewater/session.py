@@ -21,6 +21,8 @@ SESSION_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows with long texts go to Python workers a few megabytes at a time.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     # Loads are stored one folder per load id; ids must stay strings rather
     # than be read back as numbers.
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
