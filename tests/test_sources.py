@@ -36,7 +36,7 @@ def test_each_stride_stops_at_its_first_empty_page():
     assert fetched == [[1, 3, 5], [2, 4]]
 
 
-def test_strides_are_capped_for_the_rate_limit():
+def test_any_number_of_strides_is_honoured():
     reader = PagedApiReader({"orgs": "a,b", "url_template": "file:///none/{org}/{page}",
                              "strides": "1000"})
-    assert len(reader.partitions()) == 2 * 16
+    assert len(reader.partitions()) == 2 * 1000

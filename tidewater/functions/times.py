@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,3 +40,14 @@ def utc_date(c: str | Column) -> Column:
 def iso_utc_text(c: str | Column) -> Column:
     """A timestamp written as ``YYYY-MM-DDTHH:MM:SSZ`` in UTC."""
     return F.date_format(_col(c), ISO_Z_PATTERN)
+
+
+def utc_literal(value: dt.datetime, kind: str = "timestamp") -> Column:
+    """A UTC date-time as a literal, whatever time zone the driver runs in.
+
+    A Python date-time passed to Spark is read in the driver's own zone, so the
+    literal is built from text, which the session reads as UTC.
+    """
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(kind)

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tidewater.functions import load_number
 from tidewater.functions.numbers import LOAD_NUMBER_TYPE
+from tidewater.functions.times import utc_literal
 
 LONG_MAX = 2**63 - 1
 # Greater than any negated load number: versions without one sort last.
@@ -67,8 +68,8 @@ def expand_to_instants(intervals: DataFrame, first: dt.datetime, last: dt.dateti
 
     ``D`` is covered when ``commit <= D < next_commit``.
     """
-    lo = F.lit(first).cast("timestamp")
-    hi = F.lit(last).cast("timestamp")
+    lo = utc_literal(first)
+    hi = utc_literal(last)
     live = intervals.filter(
         (F.col(commit) <= hi) & (F.col("next_commit").isNull() | (F.col("next_commit") > lo))
     )

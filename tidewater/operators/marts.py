@@ -14,9 +14,9 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import TimestampNTZType
 
 from tidewater.functions import mean_rounded, utc_date
+from tidewater.functions.times import utc_literal
 
 DEFAULT_LOOKBACK_DAYS = 7
 
@@ -31,12 +31,7 @@ def cutoff_literal(df: DataFrame, col: str, as_of: dt.datetime, lookback_days: i
     A literal of the column's type keeps the comparison a plain column
     predicate, which Parquet scans receive as a pushed filter.
     """
-    if as_of.tzinfo is not None:
-        as_of = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    cutoff = as_of - dt.timedelta(days=lookback_days)
-    if isinstance(df.schema[col].dataType, TimestampNTZType):
-        return F.lit(cutoff).cast("timestamp_ntz")
-    return F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    return utc_literal(as_of - dt.timedelta(days=lookback_days), df.schema[col].dataType.simpleString())
 
 
 def lookback(

@@ -10,7 +10,7 @@ from tidewater.operators import cursors as C
 from tidewater.operators.raw import align_by_name, committed, once_per_row_id
 from tidewater.operators.schemas import column_changes, stored_columns
 from tidewater.operators.topics import topic_lists
-from tidewater.plans.repos import lake, raw_rows
+from tidewater.plans.repos import committed_state, lake, raw_rows
 
 
 def orphan_topic_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,14 +142,14 @@ def resume_interrupted_load(spark: SparkSession, folder: str) -> DataFrame:
         "rows",
         F.when(F.col("_sources") == 1, F.col("_any_source")).alias("source"),
     )
-    cursors = C.current_cursors(lk.cursor_state).select("source", "cursor")
+    cursors = C.current_cursors(committed_state(lk)).select("source", "cursor")
     return per_load.join(cursors, "source", "left").select("load_id", "rows", "source", "cursor")
 
 
 def verify_cursor_state(spark: SparkSession, folder: str) -> DataFrame:
     """Compare each source's stored cursor with the newest committed raw row."""
     lk = lake(spark, folder)
-    stored = C.state_rows(lk.cursor_state).groupBy("source").agg(F.max("_cursor").alias("stored"))
+    stored = C.state_rows(committed_state(lk)).groupBy("source").agg(F.max("_cursor").alias("stored"))
     observed = (
         raw_rows(spark, lk)
         .filter(F.col("owner__login").isNotNull())
@@ -167,7 +167,7 @@ def verify_cursor_state(spark: SparkSession, folder: str) -> DataFrame:
 
 def cursor_current_per_source(spark: SparkSession, folder: str) -> DataFrame:
     """The current cursor of every source from the stored state history."""
-    return C.cursor_history_summary(lake(spark, folder).cursor_state)
+    return C.cursor_history_summary(committed_state(lake(spark, folder)))
 
 
 def stored_schema_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import mean_rounded
+from tidewater.functions.times import utc_literal
 from tidewater.operators import marts as M
 from tidewater.operators.raw import align_by_name, committed
 from tidewater.operators.staging import default_language
@@ -85,7 +86,7 @@ def run_increment(
     run = prev + 1
     ledger = lk.load_ledger
     if until is not None:
-        ledger = ledger.filter(F.col("inserted_at") <= F.lit(until).cast("timestamp"))
+        ledger = ledger.filter(F.col("inserted_at") <= utc_literal(until))
     done = read_if_exists(spark, f"{root}/processed")
     new_loads = ledger.select("load_id")
     if done is not None:

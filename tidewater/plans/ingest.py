@@ -13,7 +13,7 @@ from tidewater.operators.records import NESTED_TYPE, record_time, topics_or_empt
 from tidewater.operators.raw import committed
 from tidewater.plans.repos import lake, raw_rows
 from tidewater.session import fresh_dir
-from tidewater.sources.pages import is_usable, objects_only, page_index, parsed_records
+from tidewater.sources.pages import array_length, is_usable, page_index, parsed_records
 
 
 def _pages(spark: SparkSession, folder) -> DataFrame:
@@ -43,7 +43,7 @@ def unusable_pages(pages: DataFrame) -> DataFrame:
     """Responses that cannot be loaded, with the reason; bodies unchanged."""
     reason = (
         F.when(F.col("status") != 200, F.lit("http_error"))
-        .when(~objects_only("body"), F.lit("unparseable"))
+        .when(array_length("body").isNull(), F.lit("unparseable"))
     )
     return pages.withColumn("reason", reason).filter(F.col("reason").isNotNull())
 

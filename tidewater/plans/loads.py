@@ -28,6 +28,7 @@ from tidewater.operators.records import record_time
 from tidewater.operators.topics import topic_lists
 from tidewater.plans.jobs import SKIPPED, WRITTEN, StepResult, report, run_marts, run_staging
 from tidewater.plans.jobs import staging_path
+from tidewater.plans.repos import committed_state
 from tidewater.sources.tables import (
     API_PAGES, CURSOR_STATE, LOAD_LEDGER, RAW_REPO_TOPICS, RAW_REPOS, Lake, table_path,
 )
@@ -36,11 +37,6 @@ from tidewater.session import fresh_dir
 LAKE_AS_OF = dt.datetime(2025, 10, 1)
 
 
-def committed_state(lk: Lake) -> DataFrame:
-    """Cursor state rows of committed loads only."""
-    return committed(lk.cursor_state, lk.load_ledger, load_col="load_id")
-
-
 def run_load(lk: Lake, clock: dt.datetime | None = None,
              cursor_per_walk: bool = False) -> StepResult:
     """Load every complete waiting walk into ``lk.out`` as one load per walk.
@@ -79,7 +75,7 @@ def run_load(lk: Lake, clock: dt.datetime | None = None,
         result = write_observed_loads(LD.root_rows(rows), table_path(out, RAW_REPOS), "ingest")
         LD.write_loads(LD.child_rows(rows), table_path(out, RAW_REPO_TOPICS))
         new_state = LD.state_rows_for(rows, lk.cursor_state, now, advanced)
-        new_state.write.mode("append").parquet(table_path(out, CURSOR_STATE))
+        LD.write_loads(new_state, table_path(out, CURSOR_STATE), "load_id")
         # The ledger goes last: until it is written the loads do not exist.
         # Walks that admitted nothing leave no load.
         loaded = loads.join(rows.select("fetch_id").distinct(), "fetch_id", "left_semi")

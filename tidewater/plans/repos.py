@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators.marts import DEFAULT_LOOKBACK_DAYS, lookback
 
-from tidewater.operators.raw import committed_raw
+from tidewater.operators.raw import committed, committed_raw
 from tidewater.operators.staging import stage
 from tidewater.operators.upsert import latest_per_key
 from tidewater.sources.tables import Lake
@@ -70,3 +70,8 @@ def staged_append_window_rows(spark: SparkSession, folder, as_of: dt.datetime,
                               lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Append-mode staged rows in the lookback window (every recent version)."""
     return stage(recent_raw_rows(spark, folder, as_of, lookback_days, True))
+
+
+def committed_state(lk: Lake) -> DataFrame:
+    """Cursor state rows of committed loads only."""
+    return committed(lk.cursor_state, lk.load_ledger, load_col="load_id")

@@ -15,8 +15,8 @@ Options:
 * ``url_template``  - page URL with ``{org}``, ``{page}`` and ``{per_page}``
   (required), e.g. ``https://api.github.com/orgs/{org}/repos?per_page={per_page}&page={page}&sort=updated&direction=desc``;
   a ``file:`` template reads pages saved as files (a missing page is empty);
-* ``strides``       - parallel strides per organisation (default 4, at most
-  ``MAX_STRIDES`` to respect the API's rate limit);
+* ``strides``       - parallel strides per organisation (default 4). All run at
+  once, so choose their number by the API's rate limit;
 * ``per_page``      - page size (default 100); ``timeout`` - seconds (default 30);
 * ``token_env``     - name of the executor environment variable holding a
   bearer token (default ``TIDEWATER_API_TOKEN``). The token itself is never
@@ -41,7 +41,6 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 FORMAT = "paged_api"
-MAX_STRIDES = 16
 SCHEMA = "org string, page_no int, status int, fetched_at timestamp, body string"
 
 
@@ -75,14 +74,15 @@ def _fetch_http(url: str, token: str | None, timeout: float) -> tuple[int, str]:
 
 
 def is_empty_page(body: str) -> bool:
-    return body.strip().replace(" ", "") == "[]"
+    """Whether a response is an empty JSON array, however it is spaced."""
+    return "".join(body.split()) == "[]"
 
 
 class PagedApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.orgs = [o.strip() for o in options["orgs"].split(",") if o.strip()]
         self.template = options["url_template"]
-        self.strides = max(1, min(int(options.get("strides", 4)), MAX_STRIDES))
+        self.strides = max(1, int(options.get("strides", 4)))
         self.per_page = int(options.get("per_page", 100))
         self.timeout = float(options.get("timeout", 30))
         self.token_env = options.get("token_env", "TIDEWATER_API_TOKEN")
@@ -155,7 +155,7 @@ def pages_until_empty(responses: DataFrame) -> DataFrame:
     is not empty (the listing changed while it was read); such pages are
     cut here. The end page is found with a grouped minimum and joined back.
     """
-    ends = responses.filter(F.trim(F.col("body")) == "[]").groupBy("org").agg(
+    ends = responses.filter(F.json_array_length("body") == 0).groupBy("org").agg(
         F.min("page_no").alias("_end")
     )
     kept = responses.join(ends, "org", "left")

@@ -82,8 +82,21 @@ PAGE_KEYS = ("page_id", "fetch_id", "org", "page_no", "fetched_at", "status")
 
 
 def array_length(body: str | Column = "body") -> Column:
-    """Elements in a JSON array body; NULL for anything that is not an array."""
-    return F.json_array_length(F.col(body) if isinstance(body, str) else body)
+    """Records in a body that is a JSON array of objects and nothing else; NULL for any other body.
+
+    The whole text must be valid JSON. One element that is not an object makes
+    the page unusable, so its walk is rejected instead of losing records.
+    """
+    # The parser stops after the first value, so the text is read as the one element of a list.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col(body) if isinstance(body, str) else body, F.lit("]")))
+    value = F.try_variant_get(whole, "$[0]", "variant")
+    records = F.try_variant_get(value, "$", "array<variant>")
+    return F.when(
+        F.schema_of_variant(value).startswith("ARRAY")
+        & F.try_variant_get(whole, "$[1]", "variant").isNull()
+        & F.forall(records, lambda r: F.coalesce(F.schema_of_variant(r).startswith("OBJECT"), F.lit(False))),
+        F.size(records),
+    )
 
 
 def is_usable(status: str = "status", body: str = "body") -> Column:
@@ -94,8 +107,7 @@ def is_usable(status: str = "status", body: str = "body") -> Column:
 def page_index(pages: DataFrame) -> DataFrame:
     """Page metadata without the body: usable flag and record count.
 
-    ``json_array_length`` scans a body without building records, so walk
-    decisions never materialise the records of pages they do not read.
+    Walk decisions read this index only, never the typed records.
     """
     n = array_length("body")
     return pages.select(
@@ -117,13 +129,3 @@ def parsed_records(pages: DataFrame) -> DataFrame:
         *PAGE_KEYS,
         F.posexplode(F.from_json("body", PAGE_TYPE)).alias("position", "rec"),
     ).withColumn("position", F.col("position").cast("int")).filter(F.col("rec").isNotNull())
-
-
-def objects_only(body: str = "body") -> Column:
-    """True when the body is a JSON array whose elements are all objects."""
-    parsed = F.from_json(F.col(body), PAGE_TYPE)
-    return (
-        array_length(body).isNotNull()
-        & parsed.isNotNull()
-        & ~F.exists(parsed, lambda r: r.isNull())
-    )
