@@ -1,7 +1,6 @@
 """Jobs that write the staging and mart layers.
 
-Writes follow the rules of the original pipeline: each output is replaced
-whole (``mode("overwrite")``); staging is skipped when there are no raw rows
+Each output is replaced whole (``mode("overwrite")``); staging is skipped when there are no raw rows
 and the marts are skipped when there is no staged table or the lookback window
 is empty, leaving earlier outputs untouched. Row counts are observed while
 writing, so no extra pass over the data is needed.
