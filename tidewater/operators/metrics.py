@@ -32,11 +32,12 @@ def count_with_share(df: DataFrame, group: Column | str, name: str,
                      count_col: str = "repo_count", share_col: str = "share") -> DataFrame:
     """Rows per group and the group's share of all rows.
 
-    The total is a scalar subquery over the same input; no cross join.
+    The total is a scalar subquery that adds up the groups' counts, so the
+    input is read once; no cross join.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
     grouped = df.groupBy(F.col(group).alias(name) if isinstance(group, str) else group.alias(name))
     counts = grouped.agg(F.count(F.lit(1)).alias(count_col))
+    total = counts.select(F.sum(count_col)).scalar()
     return counts.withColumn(share_col, F.col(count_col) / total)
 
 
@@ -47,10 +48,10 @@ def frequent_values(df: DataFrame, value: str, min_share: float, name: str = "va
     Counting is a partial aggregation: each map task sends one row per
     distinct value it saw, so even a value carried by a third of all rows
     costs one shuffled row per task. The counts are therefore exact; the
-    threshold is a scalar subquery over the same rows.
+    threshold is a scalar subquery over these counts.
     """
-    total = df.select(F.count(F.lit(1))).scalar()
     counts = df.groupBy(F.col(value).alias(name)).agg(F.count(F.lit(1)).alias(count_col))
+    total = counts.select(F.sum(count_col)).scalar()
     return counts.filter(F.col(count_col) >= F.lit(min_share) * total)
 
 

@@ -13,6 +13,7 @@ from tidewater.operators.classify import predict_labels, repository_text
 from tidewater.operators.raw import committed, once_per_row_id
 from tidewater.operators.staging import default_language, stage
 from tidewater.operators.topics import topic_lists
+from tidewater.session import work_root
 from tidewater.plans.repos import current_rows, lake, raw_rows, staged_rows
 
 
@@ -105,7 +106,9 @@ def predict_missing_language(spark: SparkSession, folder: str,
     The model learns from repositories with a known language, leaving out
     those with ``repo_id % holdout_modulus == 0`` so they can measure it.
     """
-    rows = language_training_rows(spark, folder)
+    work_root(spark)  # makes sure a checkpoint folder is set
+    # Indexing, fitting and scoring read the prepared rows; they are made once.
+    rows = language_training_rows(spark, folder).checkpoint()
     train = rows.filter(
         (F.col("language") != "Unknown") & (F.col("repo_id") % holdout_modulus != 0)
     )

@@ -3,16 +3,19 @@
 State kept between runs, under one root folder:
 
 * ``current/v<k>``   - the current version of every repository after run k;
-* ``sums/v<k>``      - per language: rows in the window, and star and fork
+* ``sums/v<k>``      - per language and update day: rows, and star and fork
   sums and counts (integers, so deltas are exact);
 * ``processed/run=<k>`` - the load ids run k consumed;
-* ``runs``           - one row per finished run, written last.
+* ``runs``           - one row per finished run or moved window, written last.
 
 A run reads the ledger, subtracts the loads already processed, and reads
 raw rows of the remaining loads only. Their best versions are merged into the
 current table; for every repository whose current version changed, the old
 version's contribution to the sums is subtracted and the new one's added.
-The mart is then rewritten from the sums. A run that dies before its
+The mart is then rewritten from the sums of the days in the window; only the
+day that the window's start cuts is read from the current table. The state does
+not depend on the window, so each run may look back from another time, and a
+run without new loads still moves the window. A run that dies before its
 ``runs`` row is simply repeated: everything it wrote is keyed by its number.
 """
 
@@ -23,7 +26,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.functions import mean_rounded
+from tidewater.functions import mean_rounded, utc_date
 from tidewater.functions.times import utc_literal
 from tidewater.operators import marts as M
 from tidewater.operators.raw import align_by_name, committed
@@ -43,18 +46,18 @@ MART = "repos_per_language"
 QUARTER_ENDS = (dt.datetime(2025, 4, 1), dt.datetime(2025, 7, 1), dt.datetime(2025, 9, 1))
 
 
-def last_run(spark: SparkSession, root: str) -> int:
+def last_run(spark: SparkSession, root: str) -> tuple[int, int, str]:
+    """The last run, the number of marts written from its state, and where the last one's window starts."""
     runs = read_if_exists(spark, f"{root}/runs")
-    if runs is None:
-        return 0
-    return int(runs.agg(F.coalesce(F.max("run"), F.lit(0))).first()[0])
+    newest = runs.agg(F.max(F.struct("run", "mart", "start"))).first()[0] if runs is not None else None
+    return tuple(newest) if newest else (0, 0, "")
 
 
-def contributions(rows: DataFrame, sign: int, cutoff) -> DataFrame:
-    """Per language, ``sign`` times what ``rows`` add to the mart's sums."""
-    win = rows.filter(F.col("name").isNotNull() & (F.col("updated_at") >= cutoff))
+def contributions(rows: DataFrame, sign: int = 1) -> DataFrame:
+    """Per language and update day, ``sign`` times what ``rows`` add to the sums."""
+    dated = rows.filter(F.col("name").isNotNull() & F.col("updated_at").isNotNull())
     s = F.lit(sign)
-    return win.groupBy(default_language().alias("language")).agg(
+    return dated.groupBy(default_language().alias("language"), utc_date("updated_at").alias("day")).agg(
         (F.count(F.lit(1)) * s).alias("repo_count"),
         (F.coalesce(F.sum("stargazers_count"), F.lit(0)) * s).alias("sum_stars"),
         (F.count("stargazers_count") * s).alias("n_stars"),
@@ -63,8 +66,16 @@ def contributions(rows: DataFrame, sign: int, cutoff) -> DataFrame:
     )
 
 
-def mart_from_sums(sums: DataFrame) -> DataFrame:
-    live = sums.filter(F.col("repo_count") > 0)
+def added_up(sums: DataFrame, *keys: str) -> DataFrame:
+    return sums.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
+
+
+def mart_of_window(sums: DataFrame, current: DataFrame, start: dt.datetime) -> DataFrame:
+    """The mart over repositories updated at or after ``start``."""
+    next_day = dt.datetime.combine(start.date(), dt.time()) + dt.timedelta(days=1)
+    first_day = current.filter((F.col("updated_at") >= utc_literal(start)) & (F.col("updated_at") < utc_literal(next_day)))
+    whole_days = sums.filter(F.col("day") >= F.lit(next_day.date().isoformat()).cast("date"))
+    live = added_up(whole_days.unionByName(contributions(first_day)), "language").filter(F.col("repo_count") > 0)
     return live.select(
         "language",
         F.col("repo_count").cast("bigint").alias("repo_count"),
@@ -73,6 +84,18 @@ def mart_from_sums(sums: DataFrame) -> DataFrame:
     )
 
 
+def finish(spark: SparkSession, root: str, run: int, mart: int, start: dt.datetime) -> None:
+    """Record a mart as done; until this row exists the run is repeated."""
+    row = [(run, mart, start.isoformat())]
+    spark.createDataFrame(row, "run int, mart int, start string").write.mode("append").parquet(f"{root}/runs")
+
+
+def write_mart(spark: SparkSession, root: str, run: int, start: dt.datetime) -> StepResult:
+    """Rewrite the mart from the state that ``run`` left."""
+    sums, current = spark.read.parquet(f"{root}/sums/v{run}"), spark.read.parquet(f"{root}/current/v{run}")
+    return write_observed(mart_of_window(sums, current, start), mart_path(root, MART), MART)
+
+
 def run_increment(
     lk: Lake,
     root: str,
@@ -80,9 +103,12 @@ def run_increment(
     lookback_days: int = M.DEFAULT_LOOKBACK_DAYS,
     until: dt.datetime | None = None,
 ) -> StepResult:
-    """Process the loads committed (by ``until``, if given) since the last run."""
+    """Process the loads committed (by ``until``, if given) since the last run.
+
+    Skipped when there are no new loads and the window has not moved.
+    """
     spark = lk.spark
-    prev = last_run(spark, root)
+    prev, marts_written, last_start = last_run(spark, root)
     run = prev + 1
     ledger = lk.load_ledger
     if until is not None:
@@ -93,8 +119,13 @@ def run_increment(
         new_loads = new_loads.join(done.filter(F.col("run") <= prev).select("load_id"),
                                    "load_id", "left_anti")
     first_new = new_loads.agg(F.min("load_id")).first()[0]
+    start = as_of - dt.timedelta(days=lookback_days)
     if first_new is None:
-        return StepResult(MART, SKIPPED, 0)
+        if not prev or last_start == start.isoformat():
+            return StepResult(MART, SKIPPED, 0)
+        result = write_mart(spark, root, prev, start)
+        finish(spark, root, prev, marts_written + 1, start)
+        return result
 
     # Load ids start with fixed-width epoch seconds and loads are appended in
     # that order, so a pushed lower bound on the id lets the scans skip files
@@ -112,21 +143,16 @@ def run_increment(
     after, changed, replaced = merge_versions(before, incoming)
     after.write.mode("overwrite").parquet(f"{root}/current/v{run}")
 
-    cutoff = M.cutoff_literal(before, "updated_at", as_of, lookback_days)
-    delta = contributions(changed, 1, cutoff).unionByName(contributions(replaced, -1, cutoff))
+    delta = contributions(changed).unionByName(contributions(replaced, -1))
     old_sums = read_if_exists(spark, f"{root}/sums/v{prev}") if prev else None
     if old_sums is not None:
         delta = old_sums.unionByName(delta)
-    sums = delta.groupBy("language").agg(*[F.sum(c).alias(c) for c in SUM_COLUMNS])
-    sums.write.mode("overwrite").parquet(f"{root}/sums/v{run}")
-
-    fresh_sums = spark.read.parquet(f"{root}/sums/v{run}")
-    result = write_observed(mart_from_sums(fresh_sums), mart_path(root, MART), MART)
+    added_up(delta, "language", "day").write.mode("overwrite").parquet(f"{root}/sums/v{run}")
+    result = write_mart(spark, root, run, start)
     new_loads.withColumn("run", F.lit(run)).write.mode("overwrite").parquet(
         f"{root}/processed/run={run}"
     )
-    # The run counts as done only once this row exists.
-    spark.createDataFrame([(run,)], "run int").write.mode("append").parquet(f"{root}/runs")
+    finish(spark, root, run, 1, start)
     return result
 
 

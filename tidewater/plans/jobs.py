@@ -1,9 +1,9 @@
 """Jobs that write the staging and mart layers.
 
-Each output is replaced whole (``mode("overwrite")``); staging is skipped when there are no raw rows
-and the marts are skipped when there is no staged table or the lookback window
-is empty, leaving earlier outputs untouched. Row counts are observed while
-writing, so no extra pass over the data is needed.
+Each output is replaced whole (``mode("overwrite")``); staging is skipped when
+there are no raw rows and the marts are skipped when there is no staged table or
+the lookback window is empty, leaving earlier outputs untouched. Row counts are
+observed while writing, so no extra pass over the data is needed.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from tidewater.operators import marts as M
-from tidewater.operators.raw import committed_raw
+from tidewater.operators.raw import committed_raw, once_per_row_id
 from tidewater.operators.staging import recent_first, stage
 from tidewater.operators.upsert import latest_per_key
 from tidewater.session import configure
@@ -58,12 +58,10 @@ def run_staging(lake: Lake, out_root: str, mode: str = "upsert") -> StepResult:
     """
     if mode not in ("upsert", "append"):
         raise ValueError(f"unknown staging mode {mode!r}")
-    rows = committed_raw(
-        lake.raw_repos, lake.raw_repos_early, lake.load_ledger, dedupe=(mode == "append")
-    )
+    rows = committed_raw(lake.raw_repos, lake.raw_repos_early, lake.load_ledger, dedupe=False)
     if rows.isEmpty():
         return StepResult("staging", SKIPPED, 0)
-    current = latest_per_key(rows) if mode == "upsert" else rows
+    current = latest_per_key(rows) if mode == "upsert" else once_per_row_id(rows)
     # Newest first: each file then covers a narrow range of update times, so
     # the marts' lookback filter skips every file but the newest ones.
     return write_observed(recent_first(stage(current)), staging_path(out_root), "staging")
