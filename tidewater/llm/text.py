@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 #: Bytes that end a word when words are split at ASCII white space.
 SPACE_BYTES = (0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D)
@@ -100,7 +100,19 @@ def byte_codes(lower: bool = False) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    return RangeHash(codes[data])(starts, ends)
+    """A hash of each word's bytes, wherever it stands.
+
+    Running sums take many times the text's own size, so a very long text is
+    hashed in blocks of whole words.
+    """
+    hashes, word = np.empty(len(starts), np.uint64), 0
+    while word < len(starts):
+        begin = starts[word]
+        stop = max(word + 1, int(np.searchsorted(ends, begin + CHUNK_BYTES // 2, "right")))
+        block = RangeHash(codes[data[begin : ends[stop - 1]]])
+        hashes[word:stop] = block(starts[word:stop] - begin, ends[word:stop] - begin)
+        word = stop
+    return hashes
 
 
 def ragged(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
