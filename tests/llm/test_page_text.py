@@ -44,3 +44,20 @@ def test_odd_pages(spark):
     assert got[:5] == [("1", ""), ("2", ""), ("3", ""), ("4", "just text"), ("5", "open bold</p")]
     assert ("None", "a b c") in got
     assert extract_text(df.limit(0)).count() == 0
+
+
+def test_layout_and_subject_words_do_not_set_text_apart():
+    long = "A sentence, with some words in it, that goes on for a while. " * 4
+    text = long.strip()
+    menu = '<div class="sidebar"><p>Some words, of the site.</p></div>'
+    assert main_text(f'<body><div class="layout has-sidebar"><article><p>{long}</p></article>{menu}</div>') == text
+    assert main_text(f'<body><div class="layout has-sidebar"><main><p>{long}</p></main>{menu}</div>') == text
+    assert main_text(f'<body><div class="layout has-sidebar"><p>{long}</p>{menu}</div>') == text
+    sections = f'<section id="related-work"><p>{long}</p></section><section id="discussion"><h2 class="section-header">Ends</h2><p>{long}</p></section>'
+    assert main_text(f"<body><article><p>{long}</p>{sections}</article>") == f"{text}\n{text}\nEnds\n{text}"
+
+
+def test_articles_in_comments_and_teasers_stay_apart():
+    long = "A sentence, with some words in it, that goes on for a while. " * 4
+    others = f'<div id="comments"><article class="comment"><p>{long}</p></article></div><div class="related"><article><p>Read this, too.</p></article></div>'
+    assert main_text(f"<body><article><p>{long}</p></article>{others}") == long.strip()

@@ -12,8 +12,9 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,13 +44,50 @@ HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 THRESHOLD = 0.35
 
 
-def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """The page's blocks of text in order, each with its tag path and its characters in links.
+class Block(NamedTuple):
+    """A block of text with the names and numbers of the block elements around it; the first is the page."""
 
-    The path holds block elements only; parts that are never main text are left out.
+    path: tuple[str, ...]
+    text: str
+    linked: int  # characters in links
+    elements: tuple[int, ...]
+
+    @property
+    def plain(self) -> int:
+        return max(0, len(self.text) - self.linked)
+
+
+def holders(found: list[Block], hinted: set[int], articles: set[int]) -> set[int]:
+    """The elements of ``hinted`` that hold the page's content, so their class or id describes a layout.
+
+    They hold a main element, an article at least half as long as the longest
+    one, or, where neither is outside them, most of the page's text. ``articles``
+    are the main elements and the articles that are no comments or teasers.
     """
-    found: list[tuple[tuple[str, ...], str, int]] = []
-    stack: list[tuple[str, bool]] = []
+    size: Counter[int] = Counter()
+    inside: dict[int, set[tuple[str, int]]] = defaultdict(set)
+    marked: set[tuple[str, int]] = set()
+    for block in found:
+        own = [(name, n) for name, n in zip(block.path, block.elements, strict=True) if n in articles]
+        marked.update(own)
+        for n in block.elements:
+            size[n] += block.plain
+            if n in hinted:
+                inside[n].update(a for a in own if a[1] > n)
+    longest = max((size[n] for name, n in marked if name == "article"), default=0)
+    return {
+        n for n, held in inside.items()
+        if any(name == "main" or 2 * size[a] >= longest for name, a in held) or held == marked and 2 * size[n] > size[0]
+    }
+
+
+def blocks(page: str) -> list[Block]:
+    """The page's blocks of text in order, without the parts that are never main text."""
+    found: list[Block] = []
+    stack: list[tuple[str, int, bool]] = [("", 0, False)]
+    hinted: set[int] = set()
+    articles: set[int] = set()
+    number = 0
     text: list[str] = []
     linked = link = 0
     at = 0
@@ -57,8 +95,8 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     def flush() -> None:
         nonlocal linked
         joined = SPACES.sub(" ", html.unescape("".join(text))).strip()
-        if joined and not any(apart for _, apart in stack):
-            found.append((tuple(name for name, _ in stack), joined, linked))
+        if joined and not any(apart for _, _, apart in stack):
+            found.append(Block(tuple(name for name, _, _ in stack), joined, linked, tuple(n for _, n, _ in stack)))
         text.clear()
         linked = 0
 
@@ -88,22 +126,29 @@ def blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             if depth is not None:
                 del stack[depth:]
             continue
-        if name in CLOSED_BY_NEXT and stack and stack[-1][0] == name or stack and stack[-1][0] == "p":
+        if name in CLOSED_BY_NEXT and stack[-1][0] == name or stack[-1][0] == "p":
             stack.pop()  # a new block ends an open paragraph
         hint = " ".join(m[1].strip("\"'").lower() for m in HINT.finditer(tag[3])) if tag[3] else ""
-        stack.append((name, name in APART or bool(hint and name not in ("html", "body", "article", "main") and APART_HINT.search(hint))))
+        told, number = bool(hint and APART_HINT.search(hint)), number + 1
+        if name == "main" or name == "article" and not told:
+            articles.add(number)
+        # The class or id of a heading, or of a section of an article, names its subject or its looks.
+        elif told and name not in {"html", "body", "article", *HEADINGS} and not (name == "section" and any(e[0] == "article" for e in stack)):
+            hinted.add(number)
+        stack.append((name, number, name in APART))
         link = 0
     text.append(page[at:])
     flush()
-    return found
+    apart = hinted - holders(found, hinted, articles) if hinted else hinted
+    return [block for block in found if apart.isdisjoint(block.elements)]
 
 
 def main_text(page: str) -> str:
     """The page's main text, one line per block; empty if it has none."""
     found = blocks(page)
-    within = [b for b in found if "article" in b[0] or "main" in b[0]] or found
+    within = [b for b in found if "article" in b.path or "main" in b.path] or found
     totals: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
-    for path, text, linked in within:
+    for path, text, linked, _ in within:
         total = totals[path]
         total[0] += max(0, len(text) - linked)
         total[1] += len(MARKS.findall(text)) if linked < len(text) / 2 else 0
@@ -111,13 +156,13 @@ def main_text(page: str) -> str:
     ratio = {path: (math.log1p(size / n), math.log1p(marks / n)) for path, (size, marks, n) in totals.items()}
     # A path is read with its neighbours in page order, so short lines inside the text stay.
     smooth: dict[tuple[str, ...], list[float]] = defaultdict(list)
-    for i, (path, _, _) in enumerate(within):
-        near = [ratio[p] for p, _, _ in within[max(0, i - 1) : i + 2]] + [ratio[path]]
+    for i, (path, *_) in enumerate(within):
+        near = [ratio[b.path] for b in within[max(0, i - 1) : i + 2]] + [ratio[path]]
         smooth[path].append(sum(a * (1 + b) for a, b in near) / len(near))
     fused = {path: sum(values) / len(values) for path, values in smooth.items()}
     limit = THRESHOLD * max(fused.values(), default=0)
     return "\n".join(
-        text for path, text, linked in within
+        text for path, text, linked, _ in within
         if fused[path] >= limit and (linked <= len(text) / 2 or fused[path] > 2 * limit) or path and path[-1] in HEADINGS and linked < len(text)
     )
 
