@@ -61,3 +61,16 @@ def test_articles_in_comments_and_teasers_stay_apart():
     long = "A sentence, with some words in it, that goes on for a while. " * 4
     others = f'<div id="comments"><article class="comment"><p>{long}</p></article></div><div class="related"><article><p>Read this, too.</p></article></div>'
     assert main_text(f"<body><article><p>{long}</p></article>{others}") == long.strip()
+
+
+def test_short_lines_of_the_article_stay():
+    long = "Six marks, in all, are here, and many words go on and on, so that it is long, as it is. " * 5
+    text = long.strip()
+    items = [f"{i} cups flour" for i in range(8)]
+    listed = f"<p>{long}</p><ul>{''.join(f'<li>{i}</li>' for i in items)}</ul><p>{long}</p>"
+    table = "<table><tr><th>Size</th><td>12</td></tr><tr><td><a href=/x>Large</a></td><td>40</td></tr></table><pre>x = 1</pre>"
+    want = "\n".join([text, *items, text, "Size", "12", "Large", "40", "x = 1"])
+    for begin, end in (("<article>", "</article>"), ("<main>", "</main>"), ("<div id=text>", "</div>")):
+        page = f"<body><div class=top><a href=/>Home</a></div>{begin}{listed}{table}{end}<div class=end><a href=/a>About</a></div></body>"
+        assert main_text(page) == want
+    assert main_text(f"<body><div><a href=/>Home</a></div>{listed}</body>") == "\n".join([text, *items, text])

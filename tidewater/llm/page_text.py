@@ -4,7 +4,9 @@ Every piece of text lies under a path of tags from the root. All text under
 equal paths is added up: an article's paragraphs share a path with much text
 and punctuation per node, while menus and footers have many short nodes. The
 paths' ratios are smoothed with those of the paths around them, the two
-measures are fused, and the paths above a threshold make the main text.
+measures are fused, and the paths above a threshold tell which element holds
+the main text. Everything in that element stays, short lines too, but for the
+parts that are set apart, such as menus and advertisements.
 """
 
 from __future__ import annotations
@@ -42,6 +44,8 @@ APART_HINT = re.compile(
 CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 THRESHOLD = 0.35
+#: The least share of the text above the threshold that its element holds, where no article or main element is marked.
+HELD = 0.8
 
 
 class Block(NamedTuple):
@@ -143,28 +147,53 @@ def blocks(page: str) -> list[Block]:
     return [block for block in found if apart.isdisjoint(block.elements)]
 
 
+def containers(found: list[Block], text: list[Block]) -> set[int]:
+    """The elements whose whole content is main text, given the blocks ``text`` that surely are.
+
+    These are the outermost articles around them, else the main element, else
+    the innermost element of several blocks that holds nearly all of them.
+    """
+    for kind in ("article", "main"):
+        if held := {b.elements[b.path.index(kind)] for b in text if kind in b.path}:
+            return held
+    size: Counter[int] = Counter()
+    for block in text:
+        size.update(dict.fromkeys(block.elements, block.plain))
+    several = Counter(n for block in found for n in block.elements)
+    return {max((n for n in size if several[n] > 1 and size[n] >= HELD * size[0]), default=0)}
+
+
 def main_text(page: str) -> str:
     """The page's main text, one line per block; empty if it has none."""
     found = blocks(page)
     within = [b for b in found if "article" in b.path or "main" in b.path] or found
     totals: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
-    for path, text, linked, _ in within:
-        total = totals[path]
-        total[0] += max(0, len(text) - linked)
-        total[1] += len(MARKS.findall(text)) if linked < len(text) / 2 else 0
+    for block in within:
+        total = totals[block.path]
+        total[0] += block.plain
+        total[1] += len(MARKS.findall(block.text)) if block.linked < len(block.text) / 2 else 0
         total[2] += 1
     ratio = {path: (math.log1p(size / n), math.log1p(marks / n)) for path, (size, marks, n) in totals.items()}
-    # A path is read with its neighbours in page order, so short lines inside the text stay.
+    # A path is read with its neighbours in page order.
     smooth: dict[tuple[str, ...], list[float]] = defaultdict(list)
-    for i, (path, *_) in enumerate(within):
-        near = [ratio[b.path] for b in within[max(0, i - 1) : i + 2]] + [ratio[path]]
-        smooth[path].append(sum(a * (1 + b) for a, b in near) / len(near))
+    for i, block in enumerate(within):
+        near = [ratio[b.path] for b in within[max(0, i - 1) : i + 2]] + [ratio[block.path]]
+        smooth[block.path].append(sum(a * (1 + b) for a, b in near) / len(near))
     fused = {path: sum(values) / len(values) for path, values in smooth.items()}
     limit = THRESHOLD * max(fused.values(), default=0)
-    return "\n".join(
-        text for path, text, linked, _ in within
-        if fused[path] >= limit and (linked <= len(text) / 2 or fused[path] > 2 * limit) or path and path[-1] in HEADINGS and linked < len(text)
-    )
+    sure = [i for i, b in enumerate(within) if fused[b.path] >= limit and b.linked <= len(b.text) / 2]
+    held = containers(within, [within[i] for i in sure])
+
+    def stays(i: int, block: Block) -> bool:
+        if not held.isdisjoint(block.elements):
+            # Where the text has no element of its own, links before and after it are the site's.
+            wide = all(name in ("", "html", "body") for name, n in zip(block.path, block.elements, strict=True) if n <= max(held))
+            if not wide or block.linked <= len(block.text) / 2 or sure and sure[0] < i < sure[-1]:
+                return True
+        score = fused[block.path]
+        return score >= limit and (block.linked <= len(block.text) / 2 or score > 2 * limit) or block.path[-1] in HEADINGS and block.linked < len(block.text)
+
+    return "\n".join(block.text for i, block in enumerate(within) if stays(i, block))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
