@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import lake_folder
 from tidewater.llm import queries
+from tidewater.llm.compression import telling_phrases
 from tidewater.llm.quality import quality_scores
 from tidewater.llm.toxicity import drop_toxic, toxicity_scores
 
@@ -38,3 +41,14 @@ def test_odd_rows(spark):
     assert {r.score for r in toxicity_scores(docs, labels.limit(0)).collect()} == {0.5}
     assert quality_scores(docs.limit(0), labels).count() == 0
     assert quality_scores(docs, labels.where(F.lit(False))).count() == len(rows)
+
+
+def test_rare_phrases_tell():
+    # Made-up words stand for insults; each is in about one of 100 marked texts.
+    rng = random.Random(4)
+    words = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(400)]
+    rare, common = words[:100], words[100:]
+    plain = [" ".join(rng.choices(common, k=40)).encode() for _ in range(2000)]
+    marked = [" ".join([*rng.choices(common, k=20), rare[i % 100], *rng.choices(common, k=20)]).encode() for i in range(2000)]
+    phrases = telling_phrases(marked, plain).decode()
+    assert sum(word in phrases for word in rare) >= 95

@@ -28,9 +28,8 @@ DOCS_PER_CLASS = 5000
 EXCERPT = 4000
 DICTIONARY_BYTES = 16 << 10
 GRAM = 6
-#: The least share of marked texts that have a telling phrase.
-SHARED = 0.015
-#: The fewest different places that a telling phrase is seen in.
+#: The fewest different places that a telling phrase is seen in, however many texts there are:
+#: a phrase seen less often may be in marked texts by chance.
 FEWEST = 10
 
 #: Differences in bytes (for windows of 96), and compressed shares of a window, that are told apart.
@@ -142,7 +141,7 @@ def telling_phrases(marked: list[bytes], plain: list[bytes]) -> bytes:
     (grams_m, count_m), (grams_p, count_p) = spread(marked), spread(plain)
     at = np.minimum(np.searchsorted(grams_p, grams_m), max(0, len(grams_p) - 1))
     other = np.where(grams_p[at] == grams_m, count_p[at], 0) if len(grams_p) else np.zeros(len(grams_m))
-    often = count_m >= max(FEWEST, SHARED * len(marked))
+    often = count_m >= FEWEST
     count_m[~often | (count_m / max(1, len(marked)) <= 8 * (other + 1) / max(1, len(plain)))] = 0
     # The last entry stands for all grams that tell nothing.
     telling, count_m = np.append(grams_m[count_m > 0], np.uint64(2**64 - 1)), np.append(count_m[count_m > 0], 0)
@@ -158,7 +157,7 @@ def telling_phrases(marked: list[bytes], plain: list[bytes]) -> bytes:
         phrases.update({text[begin : end + GRAM - 1] for begin, end in runs(core)})
     chosen, size = [], 0
     for phrase, n in phrases.most_common():
-        if n < max(FEWEST / 2, SHARED * len(marked) / 2) or size + len(phrase) > DICTIONARY_BYTES:
+        if n < FEWEST / 2 or size + len(phrase) > DICTIONARY_BYTES:
             break
         if not any(phrase in c for c in chosen):
             chosen.append(phrase)
