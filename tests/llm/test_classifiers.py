@@ -39,6 +39,8 @@ def test_odd_rows(spark):
     kept = drop_toxic(docs, labels)
     assert kept.columns == docs.columns and {r.score for r in kept.collect()} == {"x"}
     assert {r.score for r in toxicity_scores(docs, labels.limit(0)).collect()} == {0.5}
+    for useless in (labels.limit(0), labels.where("toxic = 1"), labels.withColumn("doc_id", F.col("doc_id") + 5000)):
+        assert drop_toxic(docs, useless).count() == len(rows)
     assert quality_scores(docs.limit(0), labels).count() == 0
     assert quality_scores(docs, labels.where(F.lit(False))).count() == len(rows)
 

@@ -48,6 +48,7 @@ class CompressionModel:
     lower: bool
     shortest: int  # the fewest bytes that zstandard copies from a dictionary
     weights: np.ndarray | None = None
+    learned: bool = False  # whether the weights come from texts of both kinds
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         settings = zstandard.ZstdCompressionParameters(
@@ -193,9 +194,10 @@ def fit(
     seen = measured(sample.where("draw % 2 = 1").select("text", "kind"), model).select("kind", "features").toArrow()
     features = np.array(seen["features"].to_pylist(), float).reshape(len(seen), N_FEATURES)
     kinds = seen["kind"].to_numpy().astype(float)
+    learned = all(texts.values()) and len(np.unique(kinds)) == 2
     if not len(kinds):  # nothing to learn from: every score is one half
         features, kinds = np.zeros((2, N_FEATURES)), np.array([0.0, 1.0])
-    return replace(model, weights=calibrated(features, kinds))
+    return replace(model, weights=calibrated(features, kinds), learned=learned)
 
 
 def measured(docs: DataFrame, model: CompressionModel) -> DataFrame:

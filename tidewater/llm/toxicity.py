@@ -33,6 +33,13 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that score below :data:`THRESHOLD`, unchanged."""
-    scored = toxicity_scores(docs.withColumnsRenamed({"score": "_score"}), labels)
+    """The documents that score below :data:`THRESHOLD`, unchanged.
+
+    All documents stay if ``labels`` marks no toxic or no other ones among them,
+    or too few to learn from, as there is nothing to tell them apart by.
+    """
+    model = compression.fit(docs, labels, "toxic", _dictionaries)
+    if not model.learned:
+        return docs
+    scored = compression.scored(docs.withColumnsRenamed({"score": "_score"}), model)
     return scored.where(f"score < {THRESHOLD}").drop("score").withColumnsRenamed({"_score": "score"}).select(docs.columns)
