@@ -8,7 +8,8 @@ import re
 import numpy as np
 
 from tests.conftest import lake_folder
-from tidewater.llm.shingle_join import linked_pairs, near_duplicate_components
+from tidewater.llm import shingle_join
+from tidewater.llm.shingle_join import linked_pairs, near_duplicate_components, near_duplicate_counts
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -70,3 +71,17 @@ def test_tree_links_what_brute_force_links():
              100 * len(np.intersect1d(sets[i], sets[j])) >= 85 * len(np.union1d(sets[i], sets[j]))]
     assert label(linked_pairs(sets, 85)) == label(every)
     assert label(linked_pairs(sets, 85, blocks)) == label([p for p in every if blocks[p[0]] != blocks[p[1]]])
+    assert sorted(tuple(sorted(p, reverse=True)) for p in linked_pairs(sets, 85, every=True)) == sorted(every)
+
+
+def test_counts_equal_a_comparison_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(shingle_join, "BLOCK_SHINGLES", 400)  # so that one group takes several tasks
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(60)]
+    texts = [" ".join(base[rng.randrange(5) : 60 - rng.randrange(5)]) for _ in range(40)]
+    rows = [*enumerate(texts), (3, texts[3]), (3, texts[9]), (None, texts[0]), (50, None), (51, "one two"), (52, "ONE two")]
+    sets = [shingles(t) if i is not None else set() for i, t in rows]
+    want = [sum(100 * len(a & b) >= 85 * len(a | b) for j, b in enumerate(sets) if a and b and i != j) for i, a in enumerate(sets)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((str(r.doc_id), r.n_shingles, r.n_links) for r in near_duplicate_counts(docs).collect())
+    assert got == sorted((str(i), len(shingles(t)), n) for (i, t), n in zip(rows, want, strict=True))

@@ -17,7 +17,8 @@ The join runs in three steps.
    blocks, and every pair of blocks is a task of its own.
 
 Links within an already linked set of documents add nothing to the components
-and are skipped, so copies never expand into all pairs.
+and are skipped, so copies never expand into all pairs. Counting links compares
+these pairs too, but only once per distinct set, and keeps numbers, not pairs.
 """
 
 from __future__ import annotations
@@ -41,6 +42,8 @@ BITMAP_BITS = 4096
 LEAF = 32
 #: Shingles of all documents that one comparison task holds from each block.
 BLOCK_SHINGLES = 1_000_000
+#: What tells two shingle sets apart.
+SAME = ["set_a", "set_b", "n_shingles"]
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, n: int) -> list[np.ndarray]:
@@ -121,18 +124,21 @@ class _Tree:
         return self.nodes[a, b]
 
 
-def linked_pairs(sets: list[np.ndarray], percent: int, block: np.ndarray | None = None) -> list[tuple[int, int]]:
+def linked_pairs(
+    sets: list[np.ndarray], percent: int, block: np.ndarray | None = None, every: bool = False
+) -> Iterator[tuple[int, int]]:
     """Links that connect all sets of a Jaccard similarity of ``percent`` or more.
 
     ``block``, where given, restricts the comparison to pairs of different
-    blocks. Pairs that earlier links connect already are not compared.
+    blocks. Pairs that earlier links connect already are not compared, unless
+    ``every`` link is asked for.
     """
     order = np.argsort([len(s) for s in sets], kind="stable")
     sets = [sets[i] for i in order]
     block = None if block is None else block[order]
-    tree, label, links = _Tree(sets), np.arange(len(sets)), []
+    tree, label = _Tree(sets), np.arange(len(sets))
 
-    def leaves(a: int, b: int, c: int, d: int) -> None:
+    def leaves(a: int, b: int, c: int, d: int) -> Iterator[tuple[int, int]]:
         apart = label[a:b, None] != label[None, c:d]
         if a == c:
             apart &= np.triu(np.ones_like(apart), 1)
@@ -150,8 +156,9 @@ def linked_pairs(sets: list[np.ndarray], percent: int, block: np.ndarray | None
             u, v = sets[a + i], sets[c + j]
             same = int((u[np.minimum(np.searchsorted(u, v), len(u) - 1)] == v).sum())
             if 100 * same >= percent * (len(u) + len(v) - same):
-                links.append((int(order[a + i]), int(order[c + j])))
-                label[label == label[c + j]] = label[a + i]
+                yield int(order[a + i]), int(order[c + j])
+                if not every:
+                    label[label == label[c + j]] = label[a + i]
 
     pending = [(0, len(sets), 0, len(sets))]
     while pending:
@@ -165,7 +172,7 @@ def linked_pairs(sets: list[np.ndarray], percent: int, block: np.ndarray | None
             if (label[a:b] == label[a]).all() and (label[c:d] == label[a]).all():
                 continue
         if max(b - a, d - c) <= LEAF:
-            leaves(a, b, c, d)
+            yield from leaves(a, b, c, d)
         elif a == c:
             m = (a + b) // 2
             pending += [(a, m, m, b), (m, b, m, b), (a, m, a, m)]
@@ -175,7 +182,6 @@ def linked_pairs(sets: list[np.ndarray], percent: int, block: np.ndarray | None
         else:
             m = (c + d) // 2
             pending += [(a, b, c, m), (a, b, m, d)]
-    return links
 
 
 def _compare(n: int, percent: int):
@@ -195,31 +201,51 @@ def _compare(n: int, percent: int):
     return compare
 
 
-def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -> DataFrame:
-    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
+def _count(n: int, percent: int):
+    def count(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        ids, groups, blocks = (table[c].to_numpy() for c in ("doc_id", "component", "block"))
+        crossed = table["other"][0].as_py() != table["block_pair"][0].as_py()
+        # A document stands for the sets it represents; other texts under its id have their own representatives.
+        copies = {(i, c["set_a"], c["set_b"]): c["copies"] for i, own in zip(ids, table["own"].to_pylist(), strict=True) for c in own}
+        rows, sets, marks, weights = [], [], [], []
+        texts = (s for _, data, offsets in text_chunks(table["text"].chunk(0)) for s in shingle_sets(data, offsets, n))
+        for row, s in enumerate(texts):
+            mark = int(s.sum().view(np.int64)), int(mixed(s).sum().view(np.int64))
+            if weight := copies.pop((ids[row], *mark), 0):
+                rows.append(row)
+                sets.append(s)
+                marks.append(mark)
+                weights.append(weight)
+        found = np.zeros(len(rows), np.int64)
+        groups, blocks = groups[rows], blocks[rows]
+        order = np.argsort(groups, kind="stable")
+        for part in np.split(order, np.flatnonzero(np.diff(groups[order])) + 1) if rows else ():
+            for i, j in linked_pairs([sets[k] for k in part], percent, blocks[part] if crossed else None, every=True):
+                found[part[i]] += weights[part[j]]
+                found[part[j]] += weights[part[i]]
+        a, b = zip(*marks, strict=True) if marks else ((), ())
+        sizes = pa.array([len(s) for s in sets], pa.int64())
+        return pa.table({"set_a": pa.array(a, pa.int64()), "set_b": pa.array(b, pa.int64()), "n_shingles": sizes, "found": found})
 
-    Reads ``doc_id`` and ``text`` and returns ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest ``doc_id`` reachable over links, one row per
-    input row. Texts that are NULL, empty or without words have no shingles and
-    link with nothing. Rows that repeat a ``doc_id`` are one document whose links
-    add up. Rows without a ``doc_id`` come back with a NULL component and link
-    nothing. Other columns are ignored.
-    """
+    return count
+
+
+def _groups(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, ...]:
+    """The sketches, those that can link, their classes of equal sets, and the representatives with and without their tasks."""
     spark = docs.sparkSession
     root = fresh_dir(spark, "shingles")
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     docs.mapInArrow(
         _sketches(shingle_words, percent), "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
     ).write.parquet(f"{root}/sketches")
     sketches = spark.read.parquet(f"{root}/sketches")
-    same = ["set_a", "set_b", "n_shingles"]
 
     # One representative per distinct set: a partial minimum, whatever the number of copies.
     known = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = known.groupBy(*same).agg(F.min("doc_id").alias("representative"))
+    classes = known.groupBy(*SAME).agg(F.min("doc_id").alias("representative"), F.count("*").alias("copies"))
     classes.write.parquet(f"{root}/classes")
     classes = spark.read.parquet(f"{root}/classes")
-    keyed = known.join(classes.withColumnRenamed("representative", "doc_id"), [*same, "doc_id"], "left_semi").select(
+    keyed = known.join(classes.withColumnRenamed("representative", "doc_id"), [*SAME, "doc_id"], "left_semi").select(
         "doc_id", F.explode("bands").alias("key")
     )
     hubs = keyed.groupBy("key").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
@@ -246,6 +272,21 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, percent:
             F.when(F.col("n_blocks") > 1, F.col("component")).otherwise(-1 - F.pmod(F.xxhash64("component"), n_bins)).alias("bin"),
         )
     )
+    return sketches, known, classes, members, placed
+
+
+def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -> DataFrame:
+    """Group documents whose shingle sets have a Jaccard similarity of ``percent`` or more.
+
+    Reads ``doc_id`` and ``text`` and returns ``doc_id``, ``n_shingles`` and
+    ``component_id``, the smallest ``doc_id`` reachable over links, one row per
+    input row. Texts that are NULL, empty or without words have no shingles and
+    link with nothing. Rows that repeat a ``doc_id`` are one document whose links
+    add up. Rows without a ``doc_id`` come back with a NULL component and link
+    nothing. Other columns are ignored.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sketches, known, classes, members, placed = _groups(docs, shingle_words, percent)
     links = (
         matched_rows(docs, members, "doc_id")[0]
         .join(placed, "doc_id")
@@ -254,14 +295,38 @@ def near_duplicate_components(docs: DataFrame, shingle_words: int = 4, percent:
     )
     # Rows that repeat a doc_id are one document: they tie the classes of their texts together.
     repeated = (
-        known.join(classes, same).groupBy("doc_id").agg(F.min("representative").alias("b"), F.max("representative").alias("a"))
+        known.join(classes, SAME).groupBy("doc_id").agg(F.min("representative").alias("b"), F.max("representative").alias("a"))
     ).where("a <> b")
     links = links.union(repeated.select("doc_id", "a")).union(repeated.select("doc_id", "b"))
     linked = connected_components(links).toDF("representative", "component")
     named = classes.join(linked, "representative", "left").select(
-        *same, F.coalesce("component", "representative").alias("component")
+        *SAME, F.coalesce("component", "representative").alias("component")
     )
-    return sketches.select("doc_id", *same).join(named, same, "left").select(
+    return sketches.select("doc_id", *SAME).join(named, SAME, "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"),
     )
+
+
+def near_duplicate_counts(docs: DataFrame, shingle_words: int = 4, percent: int = 85) -> DataFrame:
+    """Count each document's near copies: the other rows whose shingle sets have a Jaccard similarity of ``percent`` or more.
+
+    Returns ``doc_id``, ``n_shingles`` and ``n_links``, one row per input row.
+    Rows without a ``doc_id`` or without words link with nothing. Every pair of
+    distinct sets in a group is compared, so the time grows with the square of
+    the number of differing near copies; exact copies only add to the numbers.
+    """
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    sketches, _, classes, members, placed = _groups(docs, shingle_words, percent)
+    own = classes.groupBy(F.col("representative").alias("doc_id")).agg(F.collect_list(F.struct("set_a", "set_b", "copies")).alias("own"))
+    found = (
+        matched_rows(docs, members, "doc_id")[0]
+        .join(placed.join(own, "doc_id"), "doc_id")
+        .groupBy("bin", "block_pair", "other")
+        .applyInArrow(_count(shingle_words, percent), "set_a long, set_b long, n_shingles long, found long")
+        .groupBy(*SAME).agg(F.sum("found").alias("found"))
+    )
+    counted = classes.join(found, SAME, "left").select(*SAME, (F.col("copies") - 1 + F.coalesce("found", F.lit(0))).alias("n_links"))
+    return sketches.select("doc_id", *SAME).join(counted, SAME, "left").select(
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("n_links", F.lit(0))).otherwise(0).alias("n_links")
+    )
