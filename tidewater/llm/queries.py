@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import (
-    byte_bpe, compression, decontaminate, neighbours, page_text, piece_counts, quality, repeated_spans, shingle_join, toxicity,
+    byte_bpe, compression, decontaminate, neighbours, page_text, piece_counts, quality, repeated_spans, shingle_join, simhash, token_alignment,
+    toxicity,
 )
 from tidewater.session import configure
 from tidewater.sources.tables import table_path
@@ -72,6 +73,23 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return shingle_join.near_duplicate_components(_table(spark, folder, "documents"))
 
 
+def simhash_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its group of near copies: two differing bits or fewer."""
+    return simhash.near_copies(_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, ranks_path: str | None = None, model_path: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual its token pairs are.
+
+    The tokenizers default to a byte-level and a piece vocabulary in ``TOKENIZER_DIR``.
+    """
+    ranks_path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    aligned = token_alignment.align(_table(spark, folder, "documents").select("doc_id", "text"), ranks_path, model_path)
+    digested = aligned.withColumn("groups_sha256", F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")).drop("groups")
+    return token_alignment.with_pair_counts(digested)
+
+
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest vectors of every 50th one."""
     return neighbours.nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
