@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import base64
 import re
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,6 +31,8 @@ WORD_BREAK = re.compile(r"(?<=[^ ]) (?=[^ ])")
 CACHED_WORDS, CHUNK_CHARACTERS = 200_000, 1 << 20
 #: Pairs whose counts are sent to every executor; the counts of rarer pairs are joined.
 SENT_PAIRS = 1_000_000
+#: Pairs of one group beyond which repeated ones are counted instead of listed.
+LISTED_PAIRS = 256
 
 
 def gallop(short: np.ndarray, long: np.ndarray) -> np.ndarray:
@@ -68,6 +69,27 @@ def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (held, at[held]) if short is a else (at[held], held)
 
 
+def _linked(a: np.ndarray, b: np.ndarray, begin_a: np.ndarray, begin_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The linked pairs of all groups, how often each occurs, and the number of entries per group.
+
+    Small groups list every pair; long ones, such as a sign repeated for pages, each distinct pair once.
+    """
+    n_a, n_b = np.diff(begin_a), np.diff(begin_b)
+    counts = np.where(n_a * n_b <= LISTED_PAIRS, n_a * n_b, 0)
+    met = np.repeat(np.where(counts, n_b, 0), n_a)
+    pairs = np.repeat(a << 32, met) | ragged(b, np.repeat(begin_b[:-1], n_a), met)
+    times, cuts = np.ones(len(pairs), np.int64), np.concatenate(([0], np.cumsum(counts)))
+    pieces, done = [], 0
+    for group in np.flatnonzero(n_a * n_b > LISTED_PAIRS):
+        (x, nx), (y, ny) = (
+            np.unique(ids[begin[group] : begin[group + 1]], return_counts=True) for ids, begin in ((a, begin_a), (b, begin_b))
+        )
+        pieces += [(pairs[done : cuts[group]], times[done : cuts[group]]), ((x[:, None] << 32 | y).ravel(), np.outer(nx, ny).ravel())]
+        counts[group], done = len(x) * len(y), cuts[group]
+    pairs, times = (np.concatenate(part) for part in zip(*pieces, (pairs[done:], times[done:]), strict=True))
+    return pairs, times, counts
+
+
 class Aligner:
     """Aligns words under a byte-level BPE and a sentencepiece model, and remembers them."""
 
@@ -97,35 +119,35 @@ class Aligner:
         self.first.forget()
         others = self.second.encode(words, num_threads=1)
         good = np.array([b"".join(map(self.pieces.__getitem__, other)) == s for other, s in zip(others, spelled, strict=True)])
-        a = ragged(ids, first[:-1][good], np.diff(first)[good])
+        a = ragged(ids, first[:-1][good], np.diff(first)[good]).astype(np.int64)
         b = np.array([i for other, fits in zip(others, good, strict=True) if fits for i in other], np.int64)
         at_a, at_b = common_ends(np.cumsum(self.first.lengths[a]), np.cumsum(self.piece_lengths[b]))
-        cuts_a, cuts_b = (np.concatenate(([0], at + 1)).tolist() for at in (at_a, at_b))
-        a, b, group = a.tolist(), b.tolist(), 0
-        facts, texts, pairs = np.zeros((len(words), 5), np.int64), [], []
-        counts = np.diff(first)
-        for row, fits in enumerate(good):
-            linked, text, left = Counter(), [], counts[row] if fits else 0
-            facts[row, 4] = fits
-            while left:
-                x, y = a[cuts_a[group] : cuts_a[group + 1]], b[cuts_b[group] : cuts_b[group + 1]]
-                left, group = left - len(x), group + 1
-                text.append(f"{','.join(map(str, x))}|{','.join(map(str, y))}")
-                facts[row, :4] += len(x), len(y), 1, len(x) * len(y)
-                if len(x) == len(y) == 1:
-                    linked[x[0] << 32 | y[0]] += 1
-                    continue
-                tally = Counter(y)
-                for i, n in Counter(x).items():
-                    for j, m in tally.items():
-                        linked[i << 32 | j] += n * m
-            texts.append(";".join(text))
-            pairs.append(linked)
-        self.texts += texts
-        self.facts = np.concatenate((self.facts, facts))
-        self.begin = np.concatenate((self.begin, self.begin[-1] + np.cumsum([len(p) for p in pairs])))
-        self.pairs = np.concatenate((self.pairs, np.fromiter((k for p in pairs for k in p), np.int64)))
-        self.times = np.concatenate((self.times, np.fromiter((n for p in pairs for n in p.values()), np.int64)))
+        begin_a, begin_b = (np.concatenate(([0], at + 1)) for at in (at_a, at_b))
+        n_a, n_b = np.diff(begin_a), np.diff(begin_b)
+        # Words end at common offsets, so every group lies within one word.
+        tokens = np.where(good, np.diff(first), 0)
+        groups = np.searchsorted(begin_a, np.concatenate(([0], np.cumsum(tokens))))
+        totals = np.concatenate((np.zeros((1, 3), np.int64), np.cumsum(np.stack((n_a, n_b, n_a * n_b), 1), 0)))[groups]
+        self.facts = np.concatenate((self.facts, np.column_stack((np.diff(totals, axis=0)[:, :2], np.diff(groups), np.diff(totals[:, 2]), good))))
+        self.texts += self._written(a, b, n_a, n_b, groups)
+
+        pairs, times, counts = _linked(a, b, begin_a, begin_b)
+        counts = np.concatenate(([0], np.cumsum(counts)))[groups]
+        self.begin = np.concatenate((self.begin, self.begin[-1] + counts[1:]))
+        self.pairs, self.times = np.concatenate((self.pairs, pairs)), np.concatenate((self.times, times))
+
+    @staticmethod
+    def _written(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, groups: np.ndarray) -> list[str]:
+        """Each word's groups as text, from the ids in order with the sign behind each."""
+        sizes = np.stack((n_a, n_b), 1).ravel()
+        ends = np.cumsum(sizes)
+        from_b = np.repeat(np.tile([False, True], len(n_a)), sizes)
+        ids, signs = np.empty(len(from_b), np.int64), np.full(len(from_b), ",", object)
+        ids[~from_b], ids[from_b] = a, b
+        signs[ends[::2] - 1], signs[ends[1::2] - 1] = "|", ";"
+        parts = [f"{i}{sign}" for i, sign in zip(ids.tolist(), signs.tolist(), strict=True)]
+        cuts = np.concatenate(([0], ends[1::2]))[groups].tolist()
+        return ["".join(parts[start:stop])[:-1] for start, stop in zip(cuts, cuts[1:], strict=False)]
 
     def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray, np.ndarray, np.ndarray]:
         """Per text its facts and groups; then all distinct pairs, their times and each text's number of pairs."""
