@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 
 from tidewater.llm.text import RangeHash, byte_codes, ragged, text_chunks
 
-CACHED_SLICES = 600_000
+#: Merged slices a worker remembers while it reads one partition: about 20 MB.
+CACHED_SLICES = 100_000
 #: Longer slices are merged one by one with a heap, whose time grows almost linearly.
 LONG_SLICE = 64
 NONE = np.int64(1 << 40)
@@ -275,6 +276,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
                 made = pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(ids, pa.int32()))
                 part = batch.slice(row, len(made))
                 yield pa.RecordBatch.from_arrays([*part.columns, made], names=[*part.schema.names, "token_ids"])
+        vocab.forget()  # workers live on, and later jobs need the memory
 
     return docs.mapInArrow(run, _schema(docs, "token_ids array<int>"))
 

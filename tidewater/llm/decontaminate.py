@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.session import fresh_dir
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: ASCII letters and digits and all characters beyond ASCII make words.
 BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -59,7 +61,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, ngram: int = NGRAM) ->
     sorted ``item_ids``. ``text_key`` is :func:`text_key` of the text, so rows
     that repeat a ``doc_id`` are told apart.
     """
-    grams = benchmark_ngrams(benchmark, ngram).persist()
+    path = fresh_dir(docs.sparkSession, "benchmark-ngrams")
+    benchmark_ngrams(benchmark, ngram).write.parquet(path)
+    grams = docs.sparkSession.read.parquet(path)
     size = grams.agg(
         F.coalesce(F.sum(F.length("gram") + 64 + F.size("item_ids") * 24), F.lit(0)), F.collect_set("width")
     ).first()
