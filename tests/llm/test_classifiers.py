@@ -54,3 +54,12 @@ def test_rare_phrases_tell():
     marked = [" ".join([*rng.choices(common, k=20), rare[i % 100], *rng.choices(common, k=20)]).encode() for i in range(2000)]
     phrases = telling_phrases(marked, plain).decode()
     assert sum(word in phrases for word in rare) >= 95
+
+
+@pytest.mark.parametrize("n", [5, 16, 40])
+def test_few_labels_drop_no_document(spark, n):
+    folder = lake_folder("sf0.01")
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    labels = labels.join(docs.select("doc_id"), "doc_id")
+    few = labels.where("toxic = 1").orderBy("doc_id").limit(n).union(labels.where("toxic = 0").orderBy("doc_id").limit(n))
+    assert drop_toxic(docs, few).count() == docs.count()

@@ -48,7 +48,7 @@ class CompressionModel:
     lower: bool
     shortest: int  # the fewest bytes that zstandard copies from a dictionary
     weights: np.ndarray | None = None
-    learned: bool = False  # whether the weights come from texts of both kinds
+    learned: bool = False  # whether the weights tell texts of both kinds apart that they do not come from
 
     def compressors(self) -> list[zstandard.ZstdCompressor]:
         settings = zstandard.ZstdCompressionParameters(
@@ -104,6 +104,22 @@ def calibrated(features: np.ndarray, marked: np.ndarray) -> np.ndarray:
     return np.stack((mean, spread, weights[:-1], np.full(len(mean), weights[-1])))
 
 
+def tells_apart(features: np.ndarray, marked: np.ndarray, folds: int = 5) -> bool:
+    """Whether weights from some labelled texts rank the others far better than chance would."""
+    order = np.argsort(mixed(np.arange(len(marked), dtype=np.uint64)))
+    fold, scores = np.argsort(order) % folds, np.zeros(len(marked))
+    for k in range(folds):
+        rest = marked[fold != k]
+        if len(np.unique(rest)) < 2:
+            return False
+        mean, spread, weights, constant = calibrated(features[fold != k], rest)
+        scores[fold == k] = (features[fold == k] - mean) / spread @ weights + constant[0]
+    a, b = np.sort(scores[marked == 0]), scores[marked == 1]
+    # The share of pairs in the right order, half of the ties included, and its spread by chance.
+    right = (np.searchsorted(a, b).mean() + np.searchsorted(a, b, "right").mean()) / 2 / len(a)
+    return right - 0.5 > 3 * np.sqrt((len(a) + len(b) + 1) / (12 * len(a) * len(b)))
+
+
 def common_dictionary(texts: list[bytes]) -> bytes:
     """The phrases that most texts of a kind share."""
     samples = [t[i : i + 256] for t in texts for i in range(0, len(t), 256)]
@@ -194,10 +210,15 @@ def fit(
     seen = measured(sample.where("draw % 2 = 1").select("text", "kind"), model).select("kind", "features").toArrow()
     features = np.array(seen["features"].to_pylist(), float).reshape(len(seen), N_FEATURES)
     kinds = seen["kind"].to_numpy().astype(float)
-    learned = all(texts.values()) and len(np.unique(kinds)) == 2
+    learned = all(texts.values()) and len(np.unique(kinds)) == 2 and tells_apart(features, kinds)
     if not len(kinds):  # nothing to learn from: every score is one half
         features, kinds = np.zeros((2, N_FEATURES)), np.array([0.0, 1.0])
-    return replace(model, weights=calibrated(features, kinds), learned=learned)
+    weights = calibrated(features, kinds)
+    if learned:
+        # The sample may hold more of the rarer kind than the labelled documents do.
+        totals = {r.kind: r["count"] for r in one.groupBy("kind").count().collect()}
+        weights[3] += np.log(totals[1] / totals[0]) - np.log(kinds.mean() / (1 - kinds.mean()))
+    return replace(model, weights=weights, learned=learned)
 
 
 def measured(docs: DataFrame, model: CompressionModel) -> DataFrame:

@@ -36,7 +36,8 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below :data:`THRESHOLD`, unchanged.
 
     All documents stay if ``labels`` marks no toxic or no other ones among them,
-    or too few to learn from, as there is nothing to tell them apart by.
+    or too few to learn from: what some labels teach has to tell other labelled
+    documents apart far better than chance would.
     """
     model = compression.fit(docs, labels, "toxic", _dictionaries)
     if not model.learned:
