@@ -25,22 +25,22 @@ CACHED_WORDS = 1_000_000
 
 
 class PieceCounter:
-    """Counts the pieces of words; ``pieces`` are the vocabulary's texts and scores.
+    """Counts the pieces of words; ``pieces`` are the texts and scores that a text can be cut into.
 
     Ties follow the unigram tokenizers: of equally good segmentations the one
     whose last piece is longest wins, at every position. A character without a
     piece is unknown, costs more than any piece, and counts as its UTF-8 bytes
-    where the vocabulary has byte pieces, else once per run.
+    where the vocabulary has byte pieces (``by_bytes``), else once per run.
     """
 
-    def __init__(self, pieces: tuple[tuple[str, float], ...]):
+    def __init__(self, pieces: tuple[tuple[str, float], ...], by_bytes: bool):
         self.automaton = ahocorasick.Automaton()
         for piece, score in pieces:
             if piece:
                 self.automaton.add_word(piece, (len(piece), score))
         self.automaton.make_automaton()
         self.unknown = min(score for _, score in pieces) - UNKNOWN_PENALTY
-        self.by_bytes = any(piece == "<0x00>" for piece, _ in pieces)
+        self.by_bytes = by_bytes
         self.known: dict[int, int] = {}
 
     def count(self, word: str) -> int:
@@ -95,16 +95,22 @@ class PieceCounter:
         return np.diff(np.concatenate(([0], np.cumsum(counts[of])))[np.searchsorted(starts, offsets)])
 
 
-def read_pieces(model_path: str) -> tuple[tuple[str, float], ...]:
-    """The pieces and scores of a sentencepiece model file."""
+def read_pieces(model_path: str) -> tuple[tuple[tuple[str, float], ...], bool]:
+    """The pieces and scores of a sentencepiece model file, and whether it has byte pieces.
+
+    Control, unknown and byte pieces are left out: a text that spells one, such
+    as ``<s>``, is ordinary text.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
-    return tuple((model.id_to_piece(i), model.get_score(i)) for i in range(model.get_piece_size()))
+    ids = range(model.get_piece_size())
+    plain = (i for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i) or model.is_byte(i)))
+    return tuple((model.id_to_piece(i), model.get_score(i)) for i in plain), any(map(model.is_byte, ids))
 
 
 @lru_cache(maxsize=2)
-def counter(pieces: tuple[tuple[str, float], ...]) -> PieceCounter:
+def counter(pieces: tuple[tuple[str, float], ...], by_bytes: bool) -> PieceCounter:
     """The counter of a vocabulary, made once per Python worker."""
-    return PieceCounter(pieces)
+    return PieceCounter(pieces, by_bytes)
 
 
 def count_pieces(docs: DataFrame, model_path: str) -> DataFrame:
@@ -117,7 +123,7 @@ def count_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     docs = docs.drop("n_pieces")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = counter(pieces.value)
+        words = counter(*pieces.value)
         for batch in batches:
             for row, data, offsets in text_chunks(batch["text"]):
                 part = batch.slice(row, len(offsets) - 1)
