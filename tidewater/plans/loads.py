@@ -38,13 +38,13 @@ LAKE_AS_OF = dt.datetime(2025, 10, 1)
 
 
 def run_load(lk: Lake, clock: dt.datetime | None = None,
-             cursor_per_walk: bool = False) -> StepResult:
+             cursor_per_walk: bool = True) -> StepResult:
     """Load every complete waiting walk into ``lk.out`` as one load per walk.
 
-    By default every walk is admitted against its organisation's stored
-    cursor. With ``cursor_per_walk`` the walks of an organisation are taken
-    in order of their last response, each against the cursor the earlier
-    ones left, so a record returned by two walks is loaded once.
+    The walks of an organisation are taken in order of their last response,
+    each against the cursor the earlier ones left, so a record returned by
+    two walks is loaded once. Without ``cursor_per_walk`` every walk is
+    admitted against the stored cursor.
     Returns the number of root rows written, or ``skipped`` when no walk
     admits a record (nothing is written then and every cursor stays).
     """

@@ -20,16 +20,24 @@ Options:
 * ``per_page``      - page size (default 100); ``timeout`` - seconds (default 30);
 * ``token_env``     - name of the executor environment variable holding a
   bearer token (default ``TIDEWATER_API_TOKEN``). The token itself is never
-  a source option, so it never appears in plans or logs.
-
-An HTTP error status fails the task, and with it the read.
+  a source option, so it never appears in plans or logs;
+* ``attempts``      - how often a page is asked for until its answer is good
+  (default 1), with ``retry_wait`` seconds in between (default 1);
+* ``on_failure``    - what a page without a good answer does: ``fail`` the read
+  (default), or ``stop`` its stride, so that other organisations go on.
+
+An answer is good if its status is 200 and its body is a JSON array. Bad answers
+are returned too when the page is asked for again or the stride stops.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import sys
+import time
+import urllib.error
 import urllib.request
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -41,7 +49,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
 FORMAT = "paged_api"
-SCHEMA = "org string, page_no int, status int, fetched_at timestamp, body string"
+SCHEMA = "org string, page_no int, status int, fetched_at timestamp, body string, attempt int"
 
 
 @dataclass
@@ -69,8 +77,11 @@ def _fetch_http(url: str, token: str | None, timeout: float) -> tuple[int, str]:
     if token:
         headers["Authorization"] = f"Bearer {token}"
     req = urllib.request.Request(url, headers=headers)
-    with urllib.request.urlopen(req, timeout=timeout) as resp:
-        return resp.status, resp.read().decode("utf-8")
+    try:
+        with urllib.request.urlopen(req, timeout=timeout) as resp:
+            return resp.status, resp.read().decode("utf-8", "replace")
+    except urllib.error.HTTPError as err:
+        return err.code, err.read().decode("utf-8", "replace")
 
 
 def is_empty_page(body: str) -> bool:
@@ -78,6 +89,14 @@ def is_empty_page(body: str) -> bool:
     return "".join(body.split()) == "[]"
 
 
+def is_good_answer(status: int, body: str) -> bool:
+    """Whether an answer is a page: anything else, such as a login form with status 200, ends no walk."""
+    try:
+        return status == 200 and isinstance(json.loads(body), list)
+    except ValueError:
+        return False
+
+
 class PagedApiReader(DataSourceReader):
     def __init__(self, options: dict):
         self.orgs = [o.strip() for o in options["orgs"].split(",") if o.strip()]
@@ -86,6 +105,9 @@ class PagedApiReader(DataSourceReader):
         self.per_page = int(options.get("per_page", 100))
         self.timeout = float(options.get("timeout", 30))
         self.token_env = options.get("token_env", "TIDEWATER_API_TOKEN")
+        self.attempts = max(1, int(options.get("attempts", 1)))
+        self.retry_wait = float(options.get("retry_wait", 1))
+        self.stops = options.get("on_failure", "fail") == "stop"
 
     def partitions(self) -> list[PageStride]:
         return [PageStride(org, i + 1, self.strides)
@@ -96,13 +118,17 @@ class PagedApiReader(DataSourceReader):
         page = partition.first_page
         while True:
             url = self.template.format(org=partition.org, page=page, per_page=self.per_page)
-            if url.startswith("file:"):
-                status, body = _fetch_file(url)
-            else:
-                status, body = _fetch_http(url, token, self.timeout)
-            if status >= 400:
-                raise RuntimeError(f"{url}: HTTP {status}")
-            yield (partition.org, page, status, dt.datetime.now(dt.timezone.utc), body)
+            for attempt in range(1, self.attempts + 1):
+                status, body = _fetch_file(url) if url.startswith("file:") else _fetch_http(url, token, self.timeout)
+                good, last = is_good_answer(status, body), attempt == self.attempts
+                if not good and last and not self.stops:
+                    raise RuntimeError(f"{url}: no page of records after {attempt} attempts, last status {status}")
+                yield (partition.org, page, status, dt.datetime.now(dt.timezone.utc), body, attempt)
+                if good:
+                    break
+                if last:
+                    return
+                time.sleep(self.retry_wait)
             if is_empty_page(body):
                 return
             page += partition.step
@@ -130,7 +156,7 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(PagedApiSource)
 
 
-def read_pages(spark: SparkSession, orgs: list[str], url_template: str, strides: int = 4):
+def read_pages(spark: SparkSession, orgs: list[str], url_template: str, strides: int = 4, **options) -> DataFrame:
     """The responses of every organisation's pages, fetched in parallel strides."""
     register(spark)
     return (
@@ -138,6 +164,7 @@ def read_pages(spark: SparkSession, orgs: list[str], url_template: str, strides:
         .option("orgs", ",".join(orgs))
         .option("url_template", url_template)
         .option("strides", strides)
+        .options(**options)
         .load()
     )
 
