@@ -5,13 +5,7 @@ from __future__ import annotations
 from itertools import permutations
 
 from tests.conftest import duck_for, rows_of, sql_rows
-from tidewater.streaming.topics import stream_weekly_topic_counts, table_stream, weekly_topic_stream
-
-WEEKLY_TOPICS_SQL = """
-SELECT CAST(date_trunc('week', r.updated_at) AS DATE) AS week_start, t.value AS topic, count(DISTINCT r._row_id) AS repositories
-FROM raw_repo_topics t JOIN raw_repos r ON r._row_id = t._parent_id JOIN load_ledger l ON l.load_id = r._load_id
-WHERE t.value IS NOT NULL AND r.updated_at IS NOT NULL GROUP BY ALL
-"""
+from tidewater.streaming.topics import WEEKLY_TOPICS_SQL, stream_weekly_topic_counts, table_stream, weekly_topic_stream
 
 
 def test_equal_to_sql(spark, odd_lake):

@@ -18,6 +18,13 @@ from tidewater.streaming.batches import run_until_caught_up
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# What the stream returns once all has arrived, in plain SQL (DuckDB).
+WEEKLY_TOPICS_SQL = """
+SELECT CAST(date_trunc('week', r.updated_at) AS DATE) AS week_start, t.value AS topic, count(DISTINCT r._row_id) AS repositories
+FROM raw_repo_topics t JOIN raw_repos r ON r._row_id = t._parent_id JOIN load_ledger l ON l.load_id = r._load_id
+WHERE t.value IS NOT NULL AND r.updated_at IS NOT NULL GROUP BY ALL
+"""
+
 MATCHED = "week_start date, topic string, parent_id string"
 
 
