@@ -9,7 +9,7 @@ import os
 import pytest
 
 from tests.conftest import duck_for, lake_folder
-from tidewater.plans.sync import sync_answers, sync_orgs, sync_orgs_from_api
+from tidewater.plans.sync import fetch_only_changes, sync_answers, sync_orgs, sync_orgs_from_api
 from tidewater.sources.live_api import PagedApiReader
 
 UTC = dt.timezone.utc
@@ -101,3 +101,32 @@ def test_live_visits_and_bad_answers(spark, small_lake, tmp_path):
         got = sync_orgs(spark, ["good", "login", "object"], template, small_lake, out, strides=1, attempts=2, retry_wait=0)
         assert sorted((r.org, r.status, r.loaded) for r in got.collect()) == [("good", status, loaded), ("login", "failed", 0), ("object", "failed", 0)]
     assert spark.read.parquet(f"{out}/api_pages.parquet").count() == 2 * (2 + 2 + 2)
+
+
+def test_only_changed_pages_are_read(spark, small_lake, tmp_path):
+    # Made-up visits: the third page of the second one is broken, but lies beyond the first page without changes.
+    at = dt.datetime(2025, 10, 20, tzinfo=UTC)
+    pages = [
+        (1, 900, 1, json.dumps([record(1, 7) | {"newField": {"a": 1}}, record(2, 6)])), (2, 900, 2, json.dumps([record(3, 5)])), (3, 900, 3, "[]"),
+        (4, 901, 1, json.dumps([record(2, 8), record(4, 7)])), (5, 901, 2, json.dumps([record(3, 5)])), (6, 901, 3, "<html>"),
+        (7, 902, 1, json.dumps([record(9, 9), {"id": 5}])), (8, 902, 2, "[]"), (9, 903, 1, json.dumps([record(3, 5)])), (10, 904, 1, "{}"),
+    ]
+    answers = [(i, visit, "acme-new", n, at + dt.timedelta(hours=i), 200, body) for i, visit, n, body in pages]
+    schema = "page_id long, fetch_id long, org string, page_no int, fetched_at timestamp, status int, body string"
+    lake, out = f"{tmp_path}/lake", f"{tmp_path}/out"
+    spark.createDataFrame(answers, schema).write.parquet(f"{lake}/api_pages.parquet")
+    for name in ("cursor_state", "load_ledger", "schema_versions"):
+        spark.read.parquet(f"{small_lake}/{name}.parquet").write.parquet(f"{lake}/{name}.parquet")
+    got = sorted((r.fetch_id, r.status, r.pages, r.loaded) for r in fetch_only_changes(spark, lake, out).collect())
+    assert got == [(900, "loaded", 3, 3), (901, "loaded", 2, 2), (902, "failed", 0, 0), (903, "unchanged", 1, 0), (904, "failed", 0, 0)]
+    loaded = spark.read.option("mergeSchema", True).parquet(f"{out}/raw_repos.parquet")
+    assert sorted((r.id, r.new_field) for r in loaded.where("new_field IS NOT NULL").collect()) == [(1, '{"a":1}')]
+    assert {r.loaded for r in fetch_only_changes(spark, lake, out).collect()} == {0}
+
+
+def test_a_stride_ends_where_nothing_is_new(tmp_path):
+    for page, day in ((1, 9), (2, 5), (3, 4)):
+        with open(f"{tmp_path}/{page}", "w") as file:
+            json.dump([record(page, day)], file)
+    reader = PagedApiReader({"orgs": "a", "url_template": f"file://{tmp_path}/{{page}}", "strides": "1", "cursors": '{"a": "2025-10-06T00:00:00Z"}'})
+    assert [row[1] for row in reader.read(reader.partitions()[0])] == [1, 2]

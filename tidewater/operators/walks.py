@@ -51,17 +51,18 @@ def walked_pages(index: DataFrame) -> DataFrame:
     ).select("fetch_id", "org", "page_no", "page_id", F.col("n_records").alias("records"))
 
 
-def walked_records(pages: DataFrame, index: DataFrame | None = None, newest: bool = False) -> DataFrame:
+def walked_records(pages: DataFrame, index: DataFrame | None = None, newest: bool = False,
+                   extra: bool = False) -> DataFrame:
     """Records of the pages accepted walks read, once per (walk, record id).
 
     A record shifted onto two pages of one walk keeps its first occurrence, or
     with ``newest`` the one updated last. ``index`` is the pages' index, if it is
-    known already. Columns: walk and page keys, ``position`` and the parsed
-    ``rec`` struct.
+    known already. Columns: walk and page keys, ``position``, the parsed
+    ``rec`` struct and, if asked for, ``extra`` (see :func:`parsed_records`).
     """
     read = walked_pages(page_index(pages) if index is None else index).select("page_id", "page_no")
     bodies = pages.join(read.drop("page_no"), "page_id", "left_semi")
-    recs = parsed_records(bodies).withColumn("id", F.col("rec.id"))
+    recs = parsed_records(bodies, extra).withColumn("id", F.col("rec.id"))
     order = [F.desc_nulls_last(iso_instant("rec.updated_at"))] if newest else []
     first = Window.partitionBy("fetch_id", "id").orderBy(*order, "page_no", "position")
     return recs.withColumn("_n", F.row_number().over(first)).filter("_n = 1").drop("_n")

@@ -24,9 +24,11 @@ Options:
 * ``attempts``      - how often a page is asked for until its answer is good
   (default 1), with ``retry_wait`` seconds in between (default 1);
 * ``on_failure``    - what a page without a good answer does: ``fail`` the read
-  (default), or ``stop`` its stride, so that other organisations go on.
+  (default), or ``stop`` its stride, so that other organisations go on;
+* ``cursors``       - a JSON object of organisations and ISO times. A stride also
+  ends at a page without a record updated at or after its organisation's time.
 
-An answer is good if its status is 200 and its body is a JSON array. Bad answers
+An answer is good if its status is 200 and its body is a JSON array of objects. Bad answers
 are returned too when the page is asked for again or the stride stops.
 """
 
@@ -89,10 +91,24 @@ def is_empty_page(body: str) -> bool:
     return "".join(body.split()) == "[]"
 
 
+def has_changes(body: str, since: str | None) -> bool:
+    """Whether a page holds a record updated at or after ``since``; one without an update time counts."""
+    if since is None:
+        return not is_empty_page(body)
+    times = [record.get("updated_at") for record in json.loads(body)]
+    return any(time is None or _instant(time) >= _instant(since) for time in times)
+
+
+def _instant(text: str) -> dt.datetime:
+    time = dt.datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=dt.timezone.utc)
+
+
 def is_good_answer(status: int, body: str) -> bool:
-    """Whether an answer is a page: anything else, such as a login form with status 200, ends no walk."""
+    """Whether an answer is a page of records: anything else, such as a login form with status 200, ends no walk."""
     try:
-        return status == 200 and isinstance(json.loads(body), list)
+        page = json.loads(body) if status == 200 else None
+        return isinstance(page, list) and all(isinstance(record, dict) for record in page)
     except ValueError:
         return False
 
@@ -107,6 +123,7 @@ class PagedApiReader(DataSourceReader):
         self.token_env = options.get("token_env", "TIDEWATER_API_TOKEN")
         self.attempts = max(1, int(options.get("attempts", 1)))
         self.retry_wait = float(options.get("retry_wait", 1))
+        self.cursors = json.loads(options.get("cursors", "{}"))
         self.stops = options.get("on_failure", "fail") == "stop"
 
     def partitions(self) -> list[PageStride]:
@@ -129,7 +146,7 @@ class PagedApiReader(DataSourceReader):
                 if last:
                     return
                 time.sleep(self.retry_wait)
-            if is_empty_page(body):
+            if not has_changes(body, self.cursors.get(partition.org)):
                 return
             page += partition.step
 

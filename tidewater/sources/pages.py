@@ -118,13 +118,23 @@ def page_index(pages: DataFrame) -> DataFrame:
     )
 
 
-def parsed_records(pages: DataFrame) -> DataFrame:
+def parsed_records(pages: DataFrame, extra: bool = False) -> DataFrame:
     """One row per record of every usable page: page keys, ``position``, ``rec``.
 
-    No deduplication: repeated pages, shifted records and pages after an
-    empty array all contribute.
+    With ``extra``, also the fields that :data:`RECORD_TYPE` does not know, by name:
+    text as it is, anything else as JSON. No deduplication: repeated pages,
+    shifted records and pages after an empty array all contribute.
     """
     usable = pages.filter(is_usable())
+    if extra:
+        both = F.arrays_zip(
+            F.from_json("body", PAGE_TYPE).alias("rec"), F.from_json("body", "array<map<string,string>>").alias("extra")
+        )
+        known = [f.name for f in RECORD_TYPE]
+        return usable.select(*PAGE_KEYS, F.posexplode(both).alias("position", "both")).select(
+            *PAGE_KEYS, "position", F.col("both.rec").alias("rec"),
+            F.map_filter("both.extra", lambda name, value: ~name.isin(known) & value.isNotNull()).alias("extra"),
+        )
     return usable.select(
         *PAGE_KEYS,
         F.posexplode(F.from_json("body", PAGE_TYPE)).alias("position", "rec"),
