@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import time
 
 from tests.conftest import lake_folder
 from tidewater.llm.page_text import extract_text, main_text
@@ -74,3 +75,10 @@ def test_short_lines_of_the_article_stay():
         page = f"<body><div class=top><a href=/>Home</a></div>{begin}{listed}{table}{end}<div class=end><a href=/a>About</a></div></body>"
         assert main_text(page) == want
     assert main_text(f"<body><div><a href=/>Home</a></div>{listed}</body>") == "\n".join([text, *items, text])
+
+
+def test_unclosed_tags_take_linear_time():
+    for tag in ("<a ", "<p", "<!x ", "<a b='c' "):
+        begin = time.process_time()
+        main_text("<p>Some text.</p>" + tag * 300_000)
+        assert time.process_time() - begin < 20
