@@ -6,8 +6,10 @@ import html
 import re
 import time
 
+import pyarrow.parquet as pq
+
 from tests.conftest import lake_folder
-from tidewater.llm.page_text import extract_text, main_text
+from tidewater.llm.page_text import THRESHOLD, extract_text, main_text
 
 
 def article(page):
@@ -82,3 +84,33 @@ def test_unclosed_tags_take_linear_time():
         begin = time.process_time()
         main_text("<p>Some text.</p>" + tag * 300_000)
         assert time.process_time() - begin < 20
+
+
+def test_ratios_alone_find_the_article():
+    """Without telling tags, classes and ids, the threshold decides what is content."""
+    pages = page_texts("sf0.01")
+    bare = [re.sub(r"(</?)(?:nav|footer|article)\b", r"\1div", page.replace(' class="ad"', "")) for page in pages]
+    share = {t: sum(main_text(b, t) == article(p) for b, p in zip(bare, pages, strict=True)) / len(pages) for t in (0.0, 0.3, THRESHOLD)}
+    assert share[0.0] < 0.05 < share[0.3] < share[THRESHOLD] and share[THRESHOLD] > 0.85
+
+
+def page_texts(scale):
+    return pq.read_table(f"{lake_folder(scale)}/pages.parquet", columns=["html"])["html"].to_pylist()
+
+
+def test_comments_adverts_and_notices_inside_the_article_go():
+    long = "A sentence, with some words in it, that goes on for a while. " * 4
+    for mark in ('id="comments"', 'class="newsletter"', 'class="advert"', 'class="cookie notice"'):
+        for tag in ("section", "div"):
+            page = f"<body><article><p>{long}</p><{tag} {mark}><p>{long}</p></{tag}><p>Last, but not least.</p></article></body>"
+            assert main_text(page) == f"{long.strip()}\nLast, but not least."
+    beside = f'<article class="post tag-ads has-sidebar"><p>{long}</p></article><article class="comment"><p>{long}</p></article>'
+    assert main_text(f"<body>{beside}</body>") == long.strip()
+
+
+def test_headlines_and_formulas_stay():
+    long = "A sentence, with some words in it, that goes on for a while. " * 4
+    formula = '<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation encoding="tex">x=2</annotation></math>'
+    page = f"<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>{long}</p><p>So {formula}<noscript>, it says</noscript>.</p></article>"
+    assert main_text(page) == f"Title\n{long.strip()}\nSo x=2, it says."
+    assert main_text(f"<h1>Title</h1><div><p>{long}</p><p>{long}</p></div>") == f"Title\n{long.strip()}\n{long.strip()}"

@@ -4,9 +4,9 @@ Every piece of text lies under a path of tags from the root. All text under
 equal paths is added up: an article's paragraphs share a path with much text
 and punctuation per node, while menus and footers have many short nodes. The
 paths' ratios are smoothed with those of the paths around them, the two
-measures are fused, and the paths above a threshold tell which element holds
-the main text. Everything in that element stays, short lines too, but for the
-parts that are set apart, such as menus and advertisements.
+measures are fused, and the paths above a threshold are content. The element
+that holds their text is the article, short lines included, but for the parts
+inside it that are set apart, such as comments and advertisements.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ HINT = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IG
 SPACES = re.compile(r"\s+")
 MARKS = re.compile(r"[.,;:!?…。、，！？；：]")
 #: Elements whose content is not markup, elements without content, and elements that begin a block of text.
-RAW = {"script", "style", "textarea", "title", "noscript", "template", "iframe", "xmp", "svg", "math"}
+RAW = {"script", "style", "textarea", "title", "template", "iframe", "xmp", "svg", "annotation", "annotation-xml"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "caption", "center", "dd", "details", "dialog", "div", "dl", "dt", "fieldset",
@@ -36,16 +36,26 @@ BLOCKS = {
 }
 #: Elements, and words in class, id or role, of which nothing is main text.
 APART = {"nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head", "search", "fieldset", "label"}
-APART_HINT = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|notification|alert|popup|modal|newsletter|subscribe"
-    r"|nav\w*|menu|breadcrumbs?|header|masthead|footer|sidebar|side|aside|widget|comments?|replies|reply|disqus|discussion|respond|complementary"
-    r"|related|recommend\w*|share|social|login|search|contentinfo|pagination|pager|toolbar|legal|copyright)(?:$|[^a-z])"
+CLEAR_WORDS = (
+    r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav|navbar|navigation|menu|breadcrumbs?"
+    r"|sidebar|comments?|replies|reply|disqus|respond|share|social|login|pagination|pager|toolbar"
 )
+#: Words that may also name the subject of an article's section.
+VAGUE_WORDS = (
+    r"nav\w*|banner|notification|alert|header|masthead|footer|side|aside|widget|discussion|complementary|related|recommend\w*|search"
+    r"|contentinfo|legal|copyright"
+)
+CLEAR_HINT = re.compile(rf"(?:^|[^a-z])(?:{CLEAR_WORDS})(?:$|[^a-z])")
+APART_HINT = re.compile(rf"(?:^|[^a-z])(?:{CLEAR_WORDS}|{VAGUE_WORDS})(?:$|[^a-z])")
+#: Classes that tell what a page has or is filed under, not what the element is.
+ABOUT = re.compile(r"(?<!\S)(?:has|no|with|without|category|tag|type|status|format)[-_]\S+")
 #: Elements that the next of their kind closes, and inline elements that a block's end closes.
 CLOSED_BY_NEXT = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-THRESHOLD = 0.35
-#: The least share of the text above the threshold that its element holds, where no article or main element is marked.
+THRESHOLD = 0.6
+#: How often a path counts beside its two neighbours in smoothing.
+OWN = 3
+#: The least share of the content's text that its element holds, where no article or main element is marked.
 HELD = 0.8
 
 
@@ -133,14 +143,16 @@ def blocks(page: str) -> list[Block]:
             continue
         if name in CLOSED_BY_NEXT and stack[-1][0] == name or stack[-1][0] == "p":
             stack.pop()  # a new block ends an open paragraph
-        hint = " ".join(m[1].strip("\"'").lower() for m in HINT.finditer(tag[3])) if tag[3] else ""
-        told, number = bool(hint and APART_HINT.search(hint)), number + 1
-        if name == "main" or name == "article" and not told:
-            articles.add(number)
-        # The class or id of a heading, or of a section of an article, names its subject or its looks.
-        elif told and name not in {"html", "body", "article", *HEADINGS} and not (name == "section" and any(e[0] == "article" for e in stack)):
+        hint = ABOUT.sub("", " ".join(m[1].strip("\"'").lower() for m in HINT.finditer(tag[3]))) if tag[3] else ""
+        inside, number = any(e[0] in ("article", "main") for e in stack), number + 1
+        # The class or id of a heading, or of a section of an article, can name its subject or its looks.
+        words = CLEAR_HINT if name == "article" or name == "section" and inside else APART_HINT
+        told = bool(hint and name not in {"html", "body", *HEADINGS} and words.search(hint))
+        if told and name != "main":
             hinted.add(number)
-        stack.append((name, number, name in APART))
+        elif name in ("article", "main"):
+            articles.add(number)
+        stack.append((name, number, name in APART and not (name == "header" and inside)))
         link = 0
     text.append(page[at:])
     flush()
@@ -148,53 +160,73 @@ def blocks(page: str) -> list[Block]:
     return [block for block in found if apart.isdisjoint(block.elements)]
 
 
-def containers(found: list[Block], text: list[Block]) -> set[int]:
-    """The elements whose whole content is main text, given the blocks ``text`` that surely are.
-
-    These are the outermost articles around them, else the main element, else
-    the innermost element of several blocks that holds nearly all of them.
-    """
-    for kind in ("article", "main"):
-        if held := {b.elements[b.path.index(kind)] for b in text if kind in b.path}:
-            return held
-    size: Counter[int] = Counter()
-    for block in text:
-        size.update(dict.fromkeys(block.elements, block.plain))
-    several = Counter(n for block in found for n in block.elements)
-    return {max((n for n in size if several[n] > 1 and size[n] >= HELD * size[0]), default=0)}
-
-
-def main_text(page: str) -> str:
-    """The page's main text, one line per block; empty if it has none."""
-    found = blocks(page)
-    within = [b for b in found if "article" in b.path or "main" in b.path] or found
+def path_scores(found: list[Block]) -> dict[tuple[str, ...], float]:
+    """Each tag path's text and punctuation per block, smoothed along the page and fused."""
     totals: dict[tuple[str, ...], list[float]] = defaultdict(lambda: [0.0, 0.0, 0.0])
-    for block in within:
+    for block in found:
         total = totals[block.path]
         total[0] += block.plain
         total[1] += len(MARKS.findall(block.text)) if block.linked < len(block.text) / 2 else 0
         total[2] += 1
-    ratio = {path: (math.log1p(size / n), math.log1p(marks / n)) for path, (size, marks, n) in totals.items()}
+    ratio = {path: (size / n, math.log1p(marks / n)) for path, (size, marks, n) in totals.items()}
     # A path is read with its neighbours in page order.
     smooth: dict[tuple[str, ...], list[float]] = defaultdict(list)
-    for i, block in enumerate(within):
-        near = [ratio[b.path] for b in within[max(0, i - 1) : i + 2]] + [ratio[block.path]]
+    for i, block in enumerate(found):
+        near = [ratio[b.path] for b in found[max(0, i - 1) : i + 2]] + [ratio[block.path]] * OWN
         smooth[block.path].append(sum(a * (1 + b) for a, b in near) / len(near))
-    fused = {path: sum(values) / len(values) for path, values in smooth.items()}
-    limit = THRESHOLD * max(fused.values(), default=0)
-    sure = [i for i, b in enumerate(within) if fused[b.path] >= limit and b.linked <= len(b.text) / 2]
-    held = containers(within, [within[i] for i in sure])
+    return {path: sum(values) / len(values) for path, values in smooth.items()}
+
+
+def containers(found: list[Block], content: list[Block]) -> set[int]:
+    """The elements whose whole text is the article, given the blocks ``content`` that surely belong to it.
+
+    These are the outermost articles, or the main element, around at least half
+    of the content. Where none is marked so, it is the innermost element of
+    several blocks that holds nearly all content, widened to the elements around
+    it that add more content than other text.
+    """
+    size: Counter[int] = Counter()
+    for block in content:
+        size.update(dict.fromkeys(block.elements, block.plain))
+    for kind in ("article", "main"):
+        held = {b.elements[b.path.index(kind)] for b in content if kind in b.path}
+        if held and 2 * sum(size[n] for n in held) >= size[0]:
+            return held
+    several: Counter[int] = Counter()
+    whole: Counter[int] = Counter()
+    for block in found:
+        several.update(block.elements)
+        whole.update(dict.fromkeys(block.elements, len(block.text)))
+    best = max((n for n in size if several[n] > 1 and size[n] >= HELD * size[0]), default=0)
+    around = next((b.elements[: b.elements.index(best)] for b in content if best in b.elements), ())
+    for n in reversed(around):
+        if 2 * (size[n] - size[best]) > whole[n] - whole[best]:
+            best = n
+    return {best}
+
+
+def main_text(page: str, threshold: float = THRESHOLD) -> str:
+    """The page's main text, one line per block; empty if it has none.
+
+    Tag paths count as content from ``threshold`` times the best path's score.
+    """
+    found = blocks(page)
+    scores = path_scores(found)
+    limit = threshold * max(scores.values(), default=0)
+    sure = [i for i, b in enumerate(found) if scores[b.path] >= limit and b.linked <= len(b.text) / 2]
+    held = containers(found, [found[i] for i in sure])
 
     def stays(i: int, block: Block) -> bool:
-        if not held.isdisjoint(block.elements):
-            # Where the text has no element of its own, links before and after it are the site's.
-            wide = all(name in ("", "html", "body") for name, n in zip(block.path, block.elements, strict=True) if n <= max(held))
-            if not wide or block.linked <= len(block.text) / 2 or sure and sure[0] < i < sure[-1]:
-                return True
-        score = fused[block.path]
-        return score >= limit and (block.linked <= len(block.text) / 2 or score > 2 * limit) or block.path[-1] in HEADINGS and block.linked < len(block.text)
-
-    return "\n".join(block.text for i, block in enumerate(within) if stays(i, block))
+        if held.isdisjoint(block.elements):
+            return False
+        # Where the text has no element of its own, links before and after it are the site's.
+        wide = all(name in ("", "html", "body") for name, n in zip(block.path, block.elements, strict=True) if n <= max(held))
+        return not wide or block.linked <= len(block.text) / 2 or bool(sure) and sure[0] < i < sure[-1]
+
+    kept = [i for i, block in enumerate(found) if stays(i, block)]
+    if kept and not any(found[i].path[-1] == "h1" for i in kept):  # the headline can stand before the article's element
+        kept = [i for i in range(kept[0]) if found[i].path[-1] == "h1" and not found[i].linked][-1:] + kept
+    return "\n".join(found[i].text for i in kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
