@@ -30,3 +30,35 @@ def test_conversion(spark, tmp_path):
     assert got["http://a/"].refers_to == got["http://b/"].record_id
     assert got["http://b/"].date == "2020-01-01T00:00:00Z" and bytes(got["http://b/"].payload) == body
     assert {r.payload_digest for r in got.values()} == {digest(body), digest(b"plain")} and all(r.intact for r in got.values())
+
+
+def test_a_damaged_header_costs_one_record():
+    bodies = [b"page %d\nsize 12\nhttp://x/ 7\n" % i * 9 for i in range(60)]
+    heads = [b"http://a/%d 1.1.1.1 20210101000000 text/html %d" % (i, len(b)) for i, b in enumerate(bodies)]
+
+    def read(heads, version=V1):
+        return {f["url"]: (b, cut) for f, b, cut in arc_records(io.BytesIO(version + b"\n".join(h + b"\n" + b for h, b in zip(heads, bodies)) + b"\n"))}
+
+    want = {f"http://a/{i}": (b, False) for i, b in enumerate(bodies)}
+    assert read(heads) == want
+    for damaged in (b"", b"http://a/20 1.1.1.1 2021", b"http://a/20 1.1.1.1 text/html 99", b"\xff\x00 9"):
+        got = read([*heads[:20], damaged, *heads[21:]])
+        assert got == {u: r for u, r in want.items() if u != "http://a/20"}
+    # A length that is too large ends before the next record; one that is too small is marked.
+    for length, body in ((b"5000", bodies[20]), (b"99999999", bodies[20]), (b"4", b"page")):
+        got = read([*heads[:20], b"http://a/20 1.1.1.1 20210101000000 text/html " + length, *heads[21:]])
+        assert got == want | {"http://a/20": (body, True)}
+    # Without its version block, an archive still names its fields.
+    assert read(heads, V1.partition(b"\n")[2]) == want
+
+
+def test_addresses_with_spaces():
+    (one,) = arc_records(io.BytesIO(V1 + b"http://a/b c 1.2.3.4 20210101000000 text/html; charset=x 5\nhello\n"))
+    assert one[0]["url"] == "http://a/b c" and one[0]["content-type"] == "text/html; charset=x"
+
+
+def test_empty_archives(spark, tmp_path):
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc" / "x.arc").write_bytes(V1)
+    arc_to_warc(spark, str(tmp_path / "arc"), str(tmp_path / "warc"))
+    assert read_warc(spark, str(tmp_path / "warc")).count() == 0

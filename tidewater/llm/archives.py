@@ -31,6 +31,12 @@ from tidewater.session import fresh_dir
 
 #: Header fields of version 1, for archives whose version block names none.
 ARC_FIELDS = "URL IP-address Archive-date Content-type Archive-length"
+#: Fields whose values have a known form; others are single words.
+ARC_VALUES = {
+    "url": r"[^ ].*?", "ip-address": r"[0-9a-fA-F.:]+|-", "archive-date": r"[0-9]{4,17}", "content-type": r".*?",
+    "archive-length": r"[0-9]+",
+}
+HEADER_BYTES = 1 << 16
 WARC_END = b"\r\n\r\n"
 #: Bytes of records that are passed on at a time.
 BATCH_BYTES = 4 << 20
@@ -59,25 +65,46 @@ def http_parts(block: bytes) -> tuple[bytes, bytes]:
     return (block[: end.end()], block[end.end() :]) if end else (block, b"")
 
 
+def header_line(names: list[str]) -> re.Pattern[str]:
+    """What a record's header looks like: one value for each of the fields ``names``; addresses and types may hold spaces."""
+    return re.compile(" ".join(f"({ARC_VALUES.get(name, '[^ ]*')})" for name in names))
+
+
 def arc_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes, bool]]:
-    """Header fields by lower-case name, body, and whether the file ends before the declared length."""
+    """Header fields by lower-case name, body, and whether the body is not as long as declared.
+
+    A damaged header costs its own record only: lines are skipped up to the next
+    header. A body whose declared length reaches into later records ends before
+    the first of them.
+    """
     names = ARC_FIELDS.lower().split()
-    while line := stream.readline():
-        values = line.decode("utf-8", "replace").strip().split(" ")
-        if len(values) < 2 or not values[-1].isdigit():
-            continue  # an empty line between records, or what a damaged header leaves behind
-        # A content type may hold spaces; the fields on both sides are counted from the ends.
-        extra = len(values) - len(names)
-        if extra > 0 and "content-type" in names and not values[0].startswith("filedesc:"):
-            at = names.index("content-type")
-            values[at : at + extra + 1] = [" ".join(values[at : at + extra + 1])]
-        length = int(values[-1])
+    header = header_line(names)
+
+    def fields_of(line: bytes) -> re.Match[str] | None:
+        line = line.strip()
+        return header.fullmatch(line.decode("utf-8", "replace")) if line[-1:].isdigit() and len(line) <= HEADER_BYTES else None
+
+    line = stream.readline()
+    while line:
+        if line.lower().startswith(b"url ") and line.strip().lower().endswith(b"length"):
+            names = line.decode("utf-8", "replace").lower().split()
+            header = header_line(names)
+        values = None if line.startswith(b"filedesc:") else fields_of(line)
+        if not values:  # the version block, whose lines name the fields, an empty line, or what damage leaves behind
+            line = stream.readline()
+            continue
+        length, start = int(values[len(names)]), stream.tell()
         body = stream.read(length)
-        if values[0].startswith("filedesc:"):
-            lines = body.decode("utf-8", "replace").splitlines()
-            names = (lines[1] if len(lines) > 1 and lines[1].strip() else ARC_FIELDS).lower().split()
-        else:
-            yield dict(zip(names, values, strict=False)), body, len(body) < length
+        cut = len(body) < length
+        line = stream.readline()
+        if cut or line.strip() and not fields_of(line) and not line.startswith(b"filedesc:"):
+            cut, end = True, 0
+            while end := body.find(b"\n", end) + 1:
+                if fields_of(body[end : end + HEADER_BYTES].partition(b"\n")[0]):
+                    stream.seek(start + end)
+                    body, line = body[: end - 1], stream.readline()
+                    break
+        yield dict(zip(names, values.groups(), strict=True)), body, cut
 
 
 def warc_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
