@@ -6,6 +6,7 @@ import os
 import tempfile
 
 from tidewater.sources.live_api import PagedApiReader, read_org_pages
+from tidewater.sources.pages import page_index, parsed_records
 
 
 def save_pages(bodies: dict[int, str]) -> str:
@@ -40,3 +41,18 @@ def test_any_number_of_strides_is_honoured():
     reader = PagedApiReader({"orgs": "a,b", "url_template": "file:///none/{org}/{page}",
                              "strides": "1000"})
     assert len(reader.partitions()) == 2 * 1000
+
+
+def test_only_whole_lists_of_objects_are_usable(spark):
+    # Made-up bodies, most of them damaged on purpose.
+    usable = {"[]": 0, ' [{"id": 1}] ': 1, '[{"id": "x", "size": 1.5}, {}]': 2, '[{"id": {"a": [1]}}]': 1}
+    others = ["", " ", "null", "1", "{}", "[1]", "[null]", "[[]]", '[{"id": 1}, 2]', '[{"id": 1}', '[{"id": 1}] x', '[{"id": 1}]]', '[{"id": 1}],[]',
+              "[]],[[]", '[{"id": 1,}]', "[{'id': 1}]", '[{"id": NaN}]', "<html>", None]
+    rows = [(n, body) for n, body in enumerate([*usable, *others])]
+    pages = spark.createDataFrame(rows, "page_id long, body string").selectExpr(
+        "page_id", "1L fetch_id", "'acme' org", "1 page_no", "timestamp'2025-01-01' fetched_at", "200 status", "body")
+    found = {r.page_id: r.n_records for r in page_index(pages).where("usable").collect()}
+    assert found == dict(enumerate(usable.values()))
+    for extra in (False, True):
+        counts = {r.page_id: r["count"] for r in parsed_records(pages, extra).groupBy("page_id").count().collect()}
+        assert counts == {page: n for page, n in found.items() if n}

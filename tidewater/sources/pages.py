@@ -76,27 +76,34 @@ RECORD_TYPE = StructType(
         StructField("license", LICENSE_TYPE),
     ]
 )
-PAGE_TYPE = ArrayType(RECORD_TYPE)
+#: Enough of a record to tell that it is an object.
+ID_TYPE = StructType([StructField("id", StringType())])
 
 PAGE_KEYS = ("page_id", "fetch_id", "org", "page_no", "fetched_at", "status")
 
 
-def array_length(body: str | Column = "body") -> Column:
-    """Records in a body that is a JSON array of objects and nothing else; NULL for any other body.
+def page_records(body: str | Column = "body", record_type: StructType = RECORD_TYPE) -> Column:
+    """The records of a body that is a JSON array of objects and nothing else; NULL for any other body.
 
     The whole text must be valid JSON. One element that is not an object makes
-    the page unusable, so its walk is rejected instead of losing records.
+    the page unusable, so its walk is rejected instead of losing records. The
+    text is parsed once, for the check and the records.
     """
-    # The parser stops after the first value, so the text is read as the one element of a list.
-    whole = F.try_parse_json(F.concat(F.lit("["), F.col(body) if isinstance(body, str) else body, F.lit("]")))
-    value = F.try_variant_get(whole, "$[0]", "variant")
-    records = F.try_variant_get(value, "$", "array<variant>")
-    return F.when(
-        F.schema_of_variant(value).startswith("ARRAY")
-        & F.try_variant_get(whole, "$[1]", "variant").isNull()
-        & F.forall(records, lambda r: F.coalesce(F.schema_of_variant(r).startswith("OBJECT"), F.lit(False))),
-        F.size(records),
+    # The parser stops after the first value, so the text is read as one of two elements, the second an empty array.
+    whole = F.from_json(
+        F.concat(F.lit("["), F.col(body) if isinstance(body, str) else body, F.lit(",[]]")), ArrayType(ArrayType(record_type)),
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"},
     )
+    # As a function's argument the parsed value is used several times but made once.
+    return F.transform(
+        F.array(whole), lambda w: F.when((F.size(w) == 2) & F.forall(F.get(w, F.lit(0)), lambda r: r.isNotNull()), F.get(w, F.lit(0)))
+    )[0]
+
+
+def array_length(body: str | Column = "body") -> Column:
+    """Records in a usable body, see :func:`page_records`; NULL for any other."""
+    records = page_records(body, ID_TYPE)
+    return F.transform(F.array(records), lambda r: F.when(r.isNotNull(), F.size(r)))[0]
 
 
 def is_usable(status: str = "status", body: str = "body") -> Column:
@@ -125,17 +132,12 @@ def parsed_records(pages: DataFrame, extra: bool = False) -> DataFrame:
     text as it is, anything else as JSON. No deduplication: repeated pages,
     shifted records and pages after an empty array all contribute.
     """
-    usable = pages.filter(is_usable())
+    answered = pages.filter("status = 200")
     if extra:
-        both = F.arrays_zip(
-            F.from_json("body", PAGE_TYPE).alias("rec"), F.from_json("body", "array<map<string,string>>").alias("extra")
-        )
+        both = F.arrays_zip(page_records().alias("rec"), F.from_json("body", "array<map<string,string>>").alias("extra"))
         known = [f.name for f in RECORD_TYPE]
-        return usable.select(*PAGE_KEYS, F.posexplode(both).alias("position", "both")).select(
+        return answered.select(*PAGE_KEYS, F.posexplode(both).alias("position", "both")).select(
             *PAGE_KEYS, "position", F.col("both.rec").alias("rec"),
             F.map_filter("both.extra", lambda name, value: ~name.isin(known) & value.isNotNull()).alias("extra"),
         )
-    return usable.select(
-        *PAGE_KEYS,
-        F.posexplode(F.from_json("body", PAGE_TYPE)).alias("position", "rec"),
-    ).withColumn("position", F.col("position").cast("int")).filter(F.col("rec").isNotNull())
+    return answered.select(*PAGE_KEYS, F.posexplode(page_records()).alias("position", "rec"))
