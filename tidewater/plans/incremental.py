@@ -2,7 +2,8 @@
 
 State kept between runs, under one root folder:
 
-* ``current/v<k>``   - the current version of every repository after run k;
+* ``current``         - the current version of every repository after each run, in
+  buckets by id, of which a run rewrites only those that its loads touch;
 * ``sums/v<k>``      - per language and update day: rows, and star and fork
   sums and counts (integers, so deltas are exact);
 * ``processed/run=<k>`` - the load ids run k consumed;
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import mean_rounded, utc_date
 from tidewater.functions.times import utc_literal
 from tidewater.operators import marts as M
+from tidewater.operators.buckets import BUCKETS, BucketedTable
 from tidewater.operators.raw import align_by_name, committed
 from tidewater.operators.staging import default_language
 from tidewater.operators.upsert import merge_versions
@@ -90,10 +92,10 @@ def finish(spark: SparkSession, root: str, run: int, mart: int, start: dt.dateti
     spark.createDataFrame(row, "run int, mart int, start string").write.mode("append").parquet(f"{root}/runs")
 
 
-def write_mart(spark: SparkSession, root: str, run: int, start: dt.datetime) -> StepResult:
+def write_mart(current: BucketedTable, root: str, run: int, start: dt.datetime) -> StepResult:
     """Rewrite the mart from the state that ``run`` left."""
-    sums, current = spark.read.parquet(f"{root}/sums/v{run}"), spark.read.parquet(f"{root}/current/v{run}")
-    return write_observed(mart_of_window(sums, current, start), mart_path(root, MART), MART)
+    sums = current.spark.read.parquet(f"{root}/sums/v{run}")
+    return write_observed(mart_of_window(sums, current.read(run), start), mart_path(root, MART), MART)
 
 
 def run_increment(
@@ -102,6 +104,7 @@ def run_increment(
     as_of: dt.datetime,
     lookback_days: int = M.DEFAULT_LOOKBACK_DAYS,
     until: dt.datetime | None = None,
+    buckets: int = BUCKETS,
 ) -> StepResult:
     """Process the loads committed (by ``until``, if given) since the last run.
 
@@ -110,6 +113,10 @@ def run_increment(
     spark = lk.spark
     prev, marts_written, last_start = last_run(spark, root)
     run = prev + 1
+    raw = align_by_name(
+        lk.raw_repos.select(*STATE_COLUMNS), lk.raw_repos_early.select(*[c for c in STATE_COLUMNS if c != "language"])
+    ).select(*STATE_COLUMNS)
+    current = BucketedTable(spark, f"{root}/current", raw.schema, buckets=buckets)
     ledger = lk.load_ledger
     if until is not None:
         ledger = ledger.filter(F.col("inserted_at") <= utc_literal(until))
@@ -123,7 +130,7 @@ def run_increment(
     if first_new is None:
         if not prev or last_start == start.isoformat():
             return StepResult(MART, SKIPPED, 0)
-        result = write_mart(spark, root, prev, start)
+        result = write_mart(current, root, prev, start)
         finish(spark, root, prev, marts_written + 1, start)
         return result
 
@@ -131,24 +138,17 @@ def run_increment(
     # that order, so a pushed lower bound on the id lets the scans skip files
     # and row groups of older loads; the semi join then keeps exactly the new
     # loads.
-    raw = align_by_name(
-        lk.raw_repos.select(*STATE_COLUMNS).filter(F.col("_load_id") >= first_new),
-        lk.raw_repos_early.select(*[c for c in STATE_COLUMNS if c != "language"])
-        .filter(F.col("_load_id") >= first_new),
-    ).select(*STATE_COLUMNS)
-    incoming = committed(raw, new_loads)
-    before = read_if_exists(spark, f"{root}/current/v{prev}") if prev else None
-    if before is None:
-        before = incoming.limit(0)
-    after, changed, replaced = merge_versions(before, incoming)
-    after.write.mode("overwrite").parquet(f"{root}/current/v{run}")
+    incoming = committed(raw.filter(F.col("_load_id") >= first_new), new_loads)
+    touched = current.touched_by(incoming)
+    after, changed, replaced = merge_versions(current.read(prev or None, touched), incoming)
+    current.write(after, touched, prev or None, run)
 
     delta = contributions(changed).unionByName(contributions(replaced, -1))
     old_sums = read_if_exists(spark, f"{root}/sums/v{prev}") if prev else None
     if old_sums is not None:
         delta = old_sums.unionByName(delta)
     added_up(delta, "language", "day").write.mode("overwrite").parquet(f"{root}/sums/v{run}")
-    result = write_mart(spark, root, run, start)
+    result = write_mart(current, root, run, start)
     new_loads.withColumn("run", F.lit(run)).write.mode("overwrite").parquet(
         f"{root}/processed/run={run}"
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import load_number
+from tidewater.operators.buckets import BUCKETS, BucketedTable
 from tidewater.operators.raw import once_per_row_id
 from tidewater.operators.staging import default_language, stage
 from tidewater.operators.upsert import latest_per_key
@@ -26,48 +27,54 @@ WATERMARK = "watermark"
 SLIDING = "sliding_sums"
 
 
-def _merge_step(log: BatchLog, with_counts: bool):
+def _languages(rows: DataFrame, sign: int) -> DataFrame:
+    named = rows.filter(F.col("name").isNotNull())
+    return named.groupBy(default_language().alias("language")).agg((F.count(F.lit(1)) * F.lit(sign)).alias("repo_count"))
+
+
+def _merge_step(log: BatchLog, current: BucketedTable, with_counts: bool):
     def step(batch: DataFrame, batch_id: int, prev: int | None) -> None:
-        rows = batch.drop("committed_at")
-        before = log.read(CURRENT, prev)
-        merged = rows if before is None else before.unionByName(rows)
-        # One shuffle by id over state and arrivals; the partial group limit
-        # keeps at most one row per id per task before it.
-        log.write(latest_per_key(merged), CURRENT, batch_id)
+        # Many versions of one repository become one row before they meet the state.
+        rows = latest_per_key(batch.select(*current.schema.names))
+        touched = current.touched_by(batch)
+        before = current.read(prev, touched)
+        current.write(latest_per_key(before.unionByName(rows)), touched, prev, batch_id)
         if not with_counts:
             return
-        # The state is rewritten in full anyway, so counting it again costs
-        # one more scan of the version just written and no joins.
-        current = log.read(CURRENT, batch_id).filter(F.col("name").isNotNull())
-        counts = current.groupBy(default_language().alias("language")).agg(
-            F.count(F.lit(1)).alias("repo_count")
-        )
-        log.write(counts, LANGUAGE_COUNTS, batch_id)
+        counts = _languages(current.read(batch_id, touched), 1).unionByName(_languages(before, -1))
+        old = log.read(LANGUAGE_COUNTS, prev)
+        counts = counts if old is None else counts.unionByName(old)
+        log.write(counts.groupBy("language").agg(F.sum("repo_count").alias("repo_count")), LANGUAGE_COUNTS, batch_id)
 
     return step
 
 
-def upsert_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+def _merged(spark: SparkSession, stream: DataFrame, root: str, buckets: int, with_counts: bool) -> tuple[BatchLog, BucketedTable]:
+    log = BatchLog(spark, root)
+    current = BucketedTable(spark, f"{root}/{CURRENT}", stream.drop("committed_at").schema, buckets=buckets)
+    writer = stream.writeStream.foreachBatch(exactly_once(log, _merge_step(log, current, with_counts)))
+    run_until_caught_up(writer, f"{root}/_checkpoint")
+    return log, current
+
+
+def upsert_stream(spark: SparkSession, stream: DataFrame, root: str, buckets: int = BUCKETS) -> DataFrame:
     """Keep the staged table current as loads arrive; returns it when caught up.
 
     Each batch is merged into the current versions: per id the greatest
     ``updated_at`` wins, then the greater load number, then the smaller row id.
+    Only the buckets that hold the batch's ids are read and rewritten.
     """
-    log = BatchLog(spark, root)
-    writer = stream.writeStream.foreachBatch(exactly_once(log, _merge_step(log, False)))
-    run_until_caught_up(writer, f"{root}/_checkpoint")
-    return stage(log.read_latest(CURRENT))
+    log, current = _merged(spark, stream, root, buckets, with_counts=False)
+    return stage(current.read(log.latest()))
 
 
-def language_count_stream(spark: SparkSession, stream: DataFrame, root: str) -> DataFrame:
+def language_count_stream(spark: SparkSession, stream: DataFrame, root: str, buckets: int = BUCKETS) -> DataFrame:
     """Current repositories per language, maintained by deltas as loads arrive.
 
     A repository whose current version changes language leaves its old
     group and joins the new one in the same batch.
     """
-    log = BatchLog(spark, root)
-    writer = stream.writeStream.foreachBatch(exactly_once(log, _merge_step(log, True)))
-    run_until_caught_up(writer, f"{root}/_checkpoint")
+    log, _ = _merged(spark, stream, root, buckets, with_counts=True)
     counts = log.read_latest(LANGUAGE_COUNTS)
     return counts.filter(F.col("repo_count") > 0).select(
         "language", F.col("repo_count").cast("bigint").alias("repo_count")
