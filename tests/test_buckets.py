@@ -7,7 +7,6 @@ import os
 import pytest
 
 from tidewater.operators.buckets import BucketedTable
-from tidewater.operators.upsert import merge_versions
 
 
 def versions(spark, rows):
@@ -29,7 +28,8 @@ def test_a_small_update_rewrites_only_its_buckets(spark, tmp_path):
     update = versions(spark, [(7, "2025-02-01", "2", "b7"), (500, "2025-02-01", "2", "b500"), (7, "2024-01-01", "2", "late")])
     touched = table.touched_by(update)
     assert 1 <= len(touched) <= 2
-    table.write(merge_versions(table.read(1, touched), update)[0], touched, 1, 2)
+    old, new = table.upsert(update, 1, 2)
+    assert new.count() == old.count() + 1
     assert {p for p in files(f"{tmp_path}/rows/v2") if p.endswith(".parquet")}  # new files are the touched buckets' only
     assert sorted(int(d.split("=")[1]) for d in os.listdir(f"{tmp_path}/rows/v2") if "=" in d) == touched
     assert {p: t for p, t in files(tmp_path).items() if p in before} == before

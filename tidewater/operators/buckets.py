@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewater.operators.upsert import latest_per_key
+
 BUCKET = "_bucket"
 #: Enough for tests and small lakes; a bucket should fit into one task's memory.
-BUCKETS = 32
+BUCKETS = 8
 
 
 class BucketedTable:
@@ -63,3 +65,16 @@ class BucketedTable:
         self.spark.createDataFrame(entries, "bucket int, version long, buckets int").coalesce(1).write.mode("overwrite").parquet(
             f"{self.root}/index/v{version}"
         )
+
+    def upsert(self, incoming: DataFrame, previous: int | None, version: int) -> tuple[DataFrame, DataFrame]:
+        """Make ``version`` from ``previous`` and the row versions ``incoming``, of which the current one of each key stays.
+
+        Returns the rows of the touched buckets before and after; whatever is
+        summed over the table changes by the difference of their sums.
+        """
+        touched = self.touched_by(incoming)
+        before = self.read(previous, touched)
+        # Many versions of one key become one row before they meet the table.
+        rows = latest_per_key(incoming.select(*self.schema.names), self.key)
+        self.write(latest_per_key(before.unionByName(rows), self.key), touched, previous, version)
+        return before, self.read(version, touched)

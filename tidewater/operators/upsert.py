@@ -56,22 +56,3 @@ def latest_per_key(
     """
     w = Window.partitionBy(key).orderBy(*version_order(cursor, load_col, row_id))
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
-def merge_versions(
-    before: DataFrame, incoming: DataFrame, key: str = "id"
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Upsert ``incoming`` versions into the current table ``before``.
-
-    Returns ``(after, changed, replaced)``: the new current table, the rows
-    that became current, and the rows of ``before`` they replaced. Only keys
-    present in ``incoming`` are compared; every other row of ``before`` is
-    carried over unchanged, and arrival order never matters.
-    """
-    candidates = latest_per_key(incoming, key)
-    touched = before.join(candidates.select(key), key, "left_semi")
-    winners = latest_per_key(touched.unionByName(candidates), key)
-    changed = winners.join(touched.select(key, "_row_id"), [key, "_row_id"], "left_anti")
-    replaced = touched.join(changed.select(key), key, "left_semi")
-    after = before.join(changed.select(key), key, "left_anti").unionByName(changed)
-    return after, changed, replaced

@@ -11,8 +11,8 @@ State kept between runs, under one root folder:
 
 A run reads the ledger, subtracts the loads already processed, and reads
 raw rows of the remaining loads only. Their best versions are merged into the
-current table; for every repository whose current version changed, the old
-version's contribution to the sums is subtracted and the new one's added.
+current table; what the touched buckets added to the sums before is subtracted,
+and what they add now is added.
 The mart is then rewritten from the sums of the days in the window; only the
 day that the window's start cuts is read from the current table. The state does
 not depend on the window, so each run may look back from another time, and a
@@ -33,7 +33,6 @@ from tidewater.operators import marts as M
 from tidewater.operators.buckets import BUCKETS, BucketedTable
 from tidewater.operators.raw import align_by_name, committed
 from tidewater.operators.staging import default_language
-from tidewater.operators.upsert import merge_versions
 from tidewater.plans.jobs import SKIPPED, StepResult, mart_path, write_observed
 from tidewater.sources.tables import Lake, read_if_exists
 from tidewater.session import fresh_dir
@@ -139,11 +138,9 @@ def run_increment(
     # and row groups of older loads; the semi join then keeps exactly the new
     # loads.
     incoming = committed(raw.filter(F.col("_load_id") >= first_new), new_loads)
-    touched = current.touched_by(incoming)
-    after, changed, replaced = merge_versions(current.read(prev or None, touched), incoming)
-    current.write(after, touched, prev or None, run)
+    before, after = current.upsert(incoming, prev or None, run)
 
-    delta = contributions(changed).unionByName(contributions(replaced, -1))
+    delta = contributions(after).unionByName(contributions(before, -1))
     old_sums = read_if_exists(spark, f"{root}/sums/v{prev}") if prev else None
     if old_sums is not None:
         delta = old_sums.unionByName(delta)

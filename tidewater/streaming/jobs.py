@@ -17,7 +17,6 @@ from tidewater.functions import load_number
 from tidewater.operators.buckets import BUCKETS, BucketedTable
 from tidewater.operators.raw import once_per_row_id
 from tidewater.operators.staging import default_language, stage
-from tidewater.operators.upsert import latest_per_key
 from tidewater.streaming.batches import BatchLog, exactly_once, run_until_caught_up
 
 CURRENT = "current"
@@ -34,14 +33,10 @@ def _languages(rows: DataFrame, sign: int) -> DataFrame:
 
 def _merge_step(log: BatchLog, current: BucketedTable, with_counts: bool):
     def step(batch: DataFrame, batch_id: int, prev: int | None) -> None:
-        # Many versions of one repository become one row before they meet the state.
-        rows = latest_per_key(batch.select(*current.schema.names))
-        touched = current.touched_by(batch)
-        before = current.read(prev, touched)
-        current.write(latest_per_key(before.unionByName(rows)), touched, prev, batch_id)
+        before, after = current.upsert(batch, prev, batch_id)
         if not with_counts:
             return
-        counts = _languages(current.read(batch_id, touched), 1).unionByName(_languages(before, -1))
+        counts = _languages(after, 1).unionByName(_languages(before, -1))
         old = log.read(LANGUAGE_COUNTS, prev)
         counts = counts if old is None else counts.unionByName(old)
         log.write(counts.groupBy("language").agg(F.sum("repo_count").alias("repo_count")), LANGUAGE_COUNTS, batch_id)
