@@ -137,3 +137,29 @@ def replay_loads_in_order(spark: SparkSession, folder: str) -> DataFrame:
         F.col("ids_after").cast("bigint"),
         F.col("replaced").cast("bigint"),
     )
+
+
+def repository_retention(
+    spark: SparkSession, folder: str, first: dt.date = dt.date(2025, 1, 1), last: dt.date = dt.date(2025, 9, 1)
+) -> DataFrame:
+    """Per month of creation, the share of repositories updated in that and each later month.
+
+    ``first`` and ``last`` are the first days of the months covered. Months
+    without any activity are included.
+    """
+    lk = lake(spark, folder)
+
+    def month(name: str):
+        return F.to_date(F.date_trunc("month", name))
+
+    covered = F.col("month").between(F.lit(first), F.lit(last))
+    rows = raw_rows(spark, lk, dedupe=False).select("id", "created_at", "updated_at", "_load_id", "_row_id")
+    created = latest_per_key(rows).select("id", month("created_at").alias("month")).filter(covered)
+    cohorts = created.withColumnRenamed("month", "cohort")
+    updated = rows.select("id", month("updated_at").alias("month")).filter(covered).distinct()
+    active = updated.join(cohorts, "id").groupBy("cohort", "month").agg(F.count("*").alias("active"))
+    months = F.explode(F.sequence("cohort", F.lit(last), F.expr("INTERVAL 1 MONTH")))
+    sizes = cohorts.groupBy("cohort").agg(F.count("*").alias("repositories")).withColumn("month", months)
+    return sizes.join(active, ["cohort", "month"], "left").fillna(0, ["active"]).select(
+        "cohort", "month", "repositories", "active", (F.col("active") / F.col("repositories")).alias("share")
+    )

@@ -916,3 +916,84 @@ SELECT coalesce(c.source, w.source) AS source, c.newest_committed, w.newest_wait
        (epoch_us(w.newest_waiting) - epoch_us(c.newest_committed)) / 3.6e9 AS lag_hours
 FROM ctop c FULL JOIN wtop w ON c.source = w.source
 """
+
+# Loads judged one after another: copies of a row id first, then counts beyond
+# 32 bits, then versions that an accepted row already has.
+CHECK_LOADS_BEFORE_COMMIT_SQL = """
+WITH arrived AS (
+    SELECT *, CAST(_load_id AS DECIMAL(38, 10)) AS load_no,
+           coalesce(abs(stargazers_count + 0.5) > 2147483648, false)
+               OR coalesce(abs(forks_count + 0.5) > 2147483648, false) AS uncastable
+    FROM (SELECT * FROM raw_repos UNION ALL BY NAME SELECT * FROM raw_repos_early)
+    WHERE _load_id IN (SELECT load_id FROM load_ledger)
+),
+copies AS (SELECT *, row_number() OVER (PARTITION BY _row_id ORDER BY load_no) AS copy_no FROM arrived),
+versions AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY copy_no = 1 AND NOT uncastable, id, updated_at ORDER BY load_no) AS version_no
+    FROM copies
+)
+SELECT _load_id AS load_id,
+       count(*) AS rows,
+       count(*) FILTER (copy_no = 1 AND NOT uncastable AND version_no = 1) AS accepted,
+       count(*) FILTER (copy_no > 1) AS repeated_rows,
+       count(*) FILTER (copy_no = 1 AND uncastable) AS uncastable,
+       count(*) FILTER (copy_no = 1 AND NOT uncastable AND version_no > 1) AS repeated_versions
+FROM versions GROUP BY _load_id
+"""
+
+ERASE_PRIVATE_REPOSITORIES_SQL = LATEST_CTE + """,
+gone AS (SELECT id FROM latest WHERE private),
+parents AS (
+    SELECT _row_id FROM raw_repos WHERE id IN (SELECT id FROM gone)
+    UNION SELECT _row_id FROM raw_repos_early WHERE id IN (SELECT id FROM gone)
+),
+marked AS (
+    SELECT 'raw_repos' AS table_name, id IN (SELECT id FROM gone) AS hit FROM raw_repos
+    UNION ALL SELECT 'raw_repos_early', id IN (SELECT id FROM gone) FROM raw_repos_early
+    UNION ALL SELECT 'raw_repo_topics', _parent_id IN (SELECT _row_id FROM parents) FROM raw_repo_topics
+)
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (hit) AS erased, count(*) FILTER (NOT hit) AS rows_after
+FROM marked GROUP BY table_name
+"""
+
+# Loads committed from 15 to before 22 September 2025 are taken back.
+ROLL_BACK_LOADS_SQL = COMMITTED_RAW_CTE + """,
+wrong AS (
+    SELECT load_id FROM load_ledger
+    WHERE inserted_at >= TIMESTAMPTZ '2025-09-15 00:00:00+00' AND inserted_at < TIMESTAMPTZ '2025-09-22 00:00:00+00'
+),
+ranked AS (
+    SELECT *, _load_id IN (SELECT load_id FROM wrong) AS taken_back FROM raw_rows
+),
+old AS (
+    SELECT id, updated_at, _row_id FROM ranked QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY updated_at DESC NULLS LAST, CAST(_load_id AS DECIMAL(38, 10)) DESC, _row_id) = 1
+),
+left_over AS (
+    SELECT id, updated_at, _row_id FROM ranked WHERE NOT taken_back QUALIFY row_number() OVER (
+        PARTITION BY id ORDER BY updated_at DESC NULLS LAST, CAST(_load_id AS DECIMAL(38, 10)) DESC, _row_id) = 1
+)
+SELECT old.id,
+       CASE WHEN left_over.id IS NULL THEN 'gone' WHEN left_over._row_id <> old._row_id THEN 'reverted' ELSE 'kept' END AS change,
+       old.updated_at AS before,
+       left_over.updated_at AS after
+FROM old LEFT JOIN left_over ON old.id = left_over.id
+WHERE old.id IN (SELECT id FROM ranked WHERE taken_back)
+"""
+
+REPOSITORY_RETENTION_SQL = LATEST_CTE + """,
+cohorts AS (
+    SELECT id, CAST(date_trunc('month', timezone('UTC', created_at)) AS DATE) AS cohort FROM latest
+    WHERE timezone('UTC', created_at) >= '2025-01-01' AND timezone('UTC', created_at) < '2025-10-01'
+),
+months AS (SELECT CAST(m AS DATE) AS month FROM range(TIMESTAMP '2025-01-01', TIMESTAMP '2025-10-01', INTERVAL 1 MONTH) AS r(m))
+SELECT cohort, month, count(*) AS repositories, count(*) FILTER (active) AS active, count(*) FILTER (active) / count(*) AS share
+FROM (
+    SELECT cohort, month, EXISTS (
+        SELECT 1 FROM raw_rows
+        WHERE raw_rows.id = cohorts.id AND CAST(date_trunc('month', timezone('UTC', updated_at)) AS DATE) = month) AS active
+    FROM cohorts JOIN months ON month >= cohort
+)
+GROUP BY cohort, month
+"""

@@ -101,6 +101,12 @@ class Lake:
             first = first.unionByName(other, allowMissingColumns=True)
         return first
 
+    def with_tables(self, **tables: DataFrame) -> Lake:
+        """This lake with other contents for the tables named."""
+        other = Lake(self.spark, self.folders)
+        other._resolved = self._resolved | {name: [df] for name, df in tables.items()}
+        return other
+
     def __getattr__(self, name: str) -> DataFrame:
         if name in LAKE_TABLES:
             return self.table(name)
