@@ -7,6 +7,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from conftest import duck_for, rows_of, sql_rows
 from tidewater.operators import cursors as C
@@ -82,6 +83,13 @@ def test_empty_window_skips_and_keeps_old_marts(spark, small_lake):
     assert rows_of(spark.read.parquet(mart_path(out, "repos_per_language"))) == kept
 
 
+def test_only_a_missing_staged_table_skips_the_marts(spark, tmp_path):
+    assert {r.status for r in run_marts(spark, str(tmp_path / "none"), str(tmp_path))} == {SKIPPED}
+    (tmp_path / "broken").mkdir()
+    with pytest.raises(AnalysisException, match="UNABLE_TO_INFER_SCHEMA"):
+        run_marts(spark, str(tmp_path / "broken"), str(tmp_path))
+
+
 def test_incremental_mart_equals_rebuild_and_rerun_skips(spark, small_lake):
     root = fresh()
     got = incremental.mart_repos_per_language_incremental(spark, small_lake, root=root)

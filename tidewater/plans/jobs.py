@@ -15,14 +15,13 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from tidewater.operators import marts as M
 from tidewater.operators.raw import committed_raw, once_per_row_id
 from tidewater.operators.staging import recent_first, stage
 from tidewater.operators.upsert import latest_per_key
 from tidewater.session import configure
-from tidewater.sources.tables import Lake
+from tidewater.sources.tables import Lake, read_if_exists
 
 WRITTEN = "written"
 SKIPPED = "skipped"
@@ -120,9 +119,8 @@ def refresh_marts_counted(
     marts = marts or DEFAULT_MARTS
     as_of = as_of or M.now_utc()
     if isinstance(staged, str):
-        try:
-            staged = spark.read.parquet(staged)
-        except AnalysisException:
+        staged = read_if_exists(spark, staged)
+        if staged is None:
             return 0, [StepResult(name, SKIPPED, 0) for name in marts]
     window = M.lookback(staged, as_of, lookback_days).persist(StorageLevel.MEMORY_AND_DISK)
     try:
