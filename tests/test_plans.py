@@ -8,6 +8,7 @@ import tempfile
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidewater.operators import marts as M
 from tidewater.operators.upsert import latest_per_key
@@ -75,3 +76,16 @@ def test_window_before_upsert_equals_window_after(spark, lake_name):
     early = repos.staged_window_rows(spark, folder, as_of)
     late = M.lookback(repos.staged_rows(spark, folder), as_of)
     assert rows_of(early) == rows_of(late)
+
+
+def test_rows_of_a_union_are_dealt_out_after_it(spark):
+    # How the union's inputs are partitioned may change while the query runs.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        loads, rows = spark.range(6), [spark.range(n).selectExpr("id % 7 AS id") for n in (20, 30)]
+        counts = rows[0].union(rows[1]).join(loads, "id", "left_semi").groupBy("id").count()
+        plan = [line.strip(" :+-") for line in plan_of(counts, "simple").splitlines()]
+        assert counts.count() == 6
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert any(line.startswith("Exchange hashpartitioning") for line in plan[:plan.index("Union")]), plan
