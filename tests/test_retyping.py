@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from tidewater.operators.loader import write_loads
 from tidewater.plans.retyping import load_changing_field
+from tidewater.sources.tables import WRITE
 
 
 def test_three_types_in_three_loads(spark, tmp_path):
@@ -22,3 +24,19 @@ def test_no_values(spark, tmp_path):
     df = spark.createDataFrame([("a", "1", None)], "_row_id string, _load_id string, n string")
     assert [tuple(r) for r in load_changing_field(df, "n", str(tmp_path), "t").collect()] == [("a", None, None)]
     assert load_changing_field(df.limit(0), "n", f"{tmp_path}/none", "t").count() == 0
+
+
+def test_many_loads_share_files_and_are_replaced_one_by_one(spark, tmp_path):
+    path = f"{tmp_path}/t.parquet"
+    loads = spark.range(60).selectExpr("CAST(id AS string) AS _load_id", "id AS value")
+    write_loads(loads.where("value < 50"), path)
+    write_loads(loads.where("value = 55"), path)
+    first = {file: file.stat().st_mtime_ns for file in (tmp_path / "t.parquet").glob("*/*.parquet")}
+    assert len(first) <= 4
+    # One load again, with other rows, and a new one.
+    write_loads(loads.where("value IN (55, 56)").selectExpr("_load_id", "value + 100 AS value"), path)
+    kept = [file for file, at in first.items() if file.exists() and file.stat().st_mtime_ns == at]
+    assert len(kept) == len(first) - 1
+    write_loads(loads.where("value = 7").selectExpr("_load_id", "-value AS value"), path)
+    got = sorted((int(r._load_id), r.value) for r in spark.read.parquet(path).drop(WRITE).collect())
+    assert got == [(n, -n if n == 7 else n) for n in range(50)] + [(55, 155), (56, 156)]

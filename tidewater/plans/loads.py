@@ -5,9 +5,8 @@ in a lake folder. The commit order makes a load all-or-nothing for readers:
 root rows, child rows and the advanced cursor are appended first, and the
 ledger row last. Readers only see loads with a ledger row, and cursors are
 read only from committed state, so a job that dies part-way leaves nothing
-visible and no cursor moved. Root and child rows are stored one folder per
-load id and written with dynamic partition overwrite, so rerunning a load
-replaces its folder instead of adding a second copy.
+visible and no cursor moved. Rerunning a load replaces its rows instead of
+adding a second copy, see ``write_loads``.
 """
 
 from __future__ import annotations
@@ -15,7 +14,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import cursors as C
@@ -69,10 +68,11 @@ def run_load(lk: Lake, clock: dt.datetime | None = None,
     rows = LD.admitted_with_loads(admitted, loads).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # One pass materialises the admitted records; every write reads them back.
-        if rows.count() == 0:
+        admitted_rows = rows.count()
+        if admitted_rows == 0:
             return StepResult("ingest", SKIPPED, 0)
         out = lk.out
-        result = write_observed_loads(LD.root_rows(rows), table_path(out, RAW_REPOS), "ingest")
+        LD.write_loads(LD.root_rows(rows), table_path(out, RAW_REPOS))
         LD.write_loads(LD.child_rows(rows), table_path(out, RAW_REPO_TOPICS))
         new_state = LD.state_rows_for(rows, lk.cursor_state, now, advanced)
         LD.write_loads(new_state, table_path(out, CURSOR_STATE), "load_id")
@@ -81,20 +81,13 @@ def run_load(lk: Lake, clock: dt.datetime | None = None,
         loaded = loads.join(rows.select("fetch_id").distinct(), "fetch_id", "left_semi")
         ledger = LD.ledger_rows(loaded, lk.schema_versions, now)
         ledger.write.mode("append").parquet(table_path(out, LOAD_LEDGER))
-        return result
+        return StepResult("ingest", WRITTEN, admitted_rows)
     finally:
         rows.unpersist()
         loads.unpersist()
         recs.unpersist()
 
 
-def write_observed_loads(df: DataFrame, path: str, name: str) -> StepResult:
-    """Write rows of whole loads (see ``write_loads``) and count them while writing."""
-    obs = Observation(name)
-    LD.write_loads(df.observe(obs, F.count(F.lit(1)).alias("rows")), path)
-    return StepResult(name, WRITTEN, int(obs.get["rows"]))
-
-
 def loaded_records(lk: Lake) -> DataFrame:
     """Rows of committed loads written by :func:`run_load` into ``lk.out``, per walk."""
     out = Lake(lk.spark, lk.out)

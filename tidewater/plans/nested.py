@@ -39,4 +39,7 @@ def load_json_records(texts: DataFrame, kind: StructType, out_root: str, name: s
 def committed_tables(spark: SparkSession, out_root: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The committed rows of linked tables, read with the schemas of ``tables``."""
     ledger = spark.read.parquet(table_path(out_root, LOAD_LEDGER))
-    return {name: committed(spark.read.schema(df.schema).parquet(table_path(out_root, name)), ledger) for name, df in tables.items()}
+    return {
+        name: committed(spark.read.schema(df.schema).parquet(table_path(out_root, name)).select(df.columns), ledger)
+        for name, df in tables.items()
+    }

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidewater.functions import load_number
 from tidewater.operators.loader import COMPLETED, write_loads
 from tidewater.operators.raw import committed
+from tidewater.session import fresh_dir
 from tidewater.sources.tables import LOAD_LEDGER, SCHEMA_VERSIONS, table_path
 
 #: From narrow to wide: a column's declared type and how its values are stored.
@@ -46,8 +47,10 @@ def load_changing_field(sent: DataFrame, field: str, out_root: str, table: str)
     ``field`` as text, in plain decimal notation.
     """
     spark, path = sent.sparkSession, table_path(out_root, table)
-    value = F.parse_json(field)
-    rows = sent.dropDuplicates(["_row_id"]).select("_row_id", "_load_id", value.alias("value"), sent_type(value).alias("kind"))
+    # Rows are made once; the passes below read only what they need.
+    typed = f"{fresh_dir(spark, 'typed')}/rows"
+    sent.dropDuplicates(["_row_id"]).select("_row_id", "_load_id", field, sent_type(F.parse_json(field)).alias("kind")).write.parquet(typed)
+    rows = spark.read.parquet(typed)
     # One row per type: the first load that sent it, unless a wider one came before.
     first = {r.kind: r.at for r in rows.where("kind IS NOT NULL").groupBy("kind").agg(F.min(load_number("_load_id")).alias("at")).collect()}
     widened, sofar = [], None
@@ -64,7 +67,7 @@ def load_changing_field(sent: DataFrame, field: str, out_root: str, table: str)
         own = F.col("kind") == kind
         own = own | F.col("kind").isNull() if kind == "bigint" else own
         write_loads(rows.where(own).select(
-            "_row_id", "_load_id", "column_type", F.variant_get("value", "$", stored).alias(field)
+            "_row_id", "_load_id", "column_type", F.variant_get(F.parse_json(field), "$", stored).alias(field)
         ), f"{path}/{kind}")
     versions = spark.createDataFrame(
         [(n, table, field, kind, at) for n, (kind, at) in enumerate(reversed(widened), 1)],
