@@ -9,7 +9,7 @@ import os
 import pytest
 
 from tests.conftest import duck_for, lake_folder
-from tidewater.plans.sync import fetch_only_changes, sync_answers, sync_orgs, sync_orgs_from_api
+from tidewater.plans.sync import changed_pages, fetch_only_changes, sync_answers, sync_orgs, sync_orgs_from_api
 from tidewater.sources.live_api import PagedApiReader
 
 UTC = dt.timezone.utc
@@ -130,3 +130,15 @@ def test_a_stride_ends_where_nothing_is_new(tmp_path):
             json.dump([record(page, day)], file)
     reader = PagedApiReader({"orgs": "a", "url_template": f"file://{tmp_path}/{{page}}", "strides": "1", "cursors": '{"a": "2025-10-06T00:00:00Z"}'})
     assert [row[1] for row in reader.read(reader.partitions()[0])] == [1, 2]
+
+
+def test_visits_of_one_organisation_are_judged_together(spark):
+    # Made-up pages: visit, page, whether it is usable, newest record. Visit 3 fails at its second page and moves no cursor.
+    pages = [(1, 1, True, 20), (1, 2, True, 9), (2, 1, True, 30), (2, 2, True, 20), (2, 3, True, 19), (3, 1, True, 99), (3, 2, False, 98), (4, 1, True, 30), (4, 2, True, None)]
+    found = spark.createDataFrame(
+        [(10 * v + n, v, "acme", n, dt.datetime(2025, 1, v, tzinfo=UTC), 200, ok, at) for v, n, ok, at in pages],
+        "page_id long, fetch_id long, org string, page_no int, fetched_at timestamp, status int, usable boolean, newest long")
+    order = found.selectExpr("fetch_id", "org", "fetched_at AS walk_end").distinct()
+    cursors = spark.createDataFrame([("acme", 10)], "org string, at long").selectExpr("org", "timestamp_micros(at) AS cursor")
+    got = {(r.fetch_id, r.page_no): r.n_records for r in changed_pages(found, order, cursors).collect()}
+    assert got == {(1, 1): 1, (1, 2): 0, (2, 1): 1, (2, 2): 1, (2, 3): 0, (3, 1): 1, (3, 2): 1, (4, 1): 1, (4, 2): 0}

@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import iso_instant, iso_utc_text
@@ -48,21 +48,50 @@ def land_answers(answers: DataFrame, out_root: str) -> DataFrame:
     return spark.read.parquet(path).join(answers.select("fetch_id").distinct(), "fetch_id", "left_semi")
 
 
-def changed_pages(pages: DataFrame, index: DataFrame, cursors: DataFrame) -> DataFrame:
-    """The index of the answers to read, with ``n_records`` counting only records at or after the cursor.
+def page_changes(pages: DataFrame, index: DataFrame) -> DataFrame:
+    """The answers to read, without their bodies, and the time of each one's newest record in microseconds.
 
-    A visit then ends at its first page without any. A page with a record that
-    lacks its id or update time is not usable, and no other answer replaces it.
+    A page with a record that lacks its id or update time is not usable, and no
+    other answer replaces it.
     """
-    chosen = pages.join(W.chosen_pages(index).select("page_id"), "page_id", "left_semi").join(cursors, "org", "left")
+    chosen = pages.join(W.chosen_pages(index).select("page_id"), "page_id", "left_semi")
     keys = F.from_json("body", "array<struct<id:bigint,updated_at:string>>")
-    since = F.coalesce("cursor", iso_instant(F.lit(C.INITIAL_CURSOR)))
     return chosen.withColumn("keys", keys).select(
         *PAGE_KEYS, (~F.exists("keys", lambda r: r["id"].isNull() | r["updated_at"].isNull())).alias("usable"),
-        F.size(F.filter("keys", lambda r: iso_instant(r["updated_at"]) >= since)).alias("n_records"),
+        F.unix_micros(F.array_max(F.transform("keys", lambda r: iso_instant(r["updated_at"])))).alias("newest"),
     )
 
 
+def changed_pages(found: DataFrame, order: DataFrame, cursors: DataFrame) -> DataFrame:
+    """The index of the pages ``found``, where ``n_records`` is 0 for a page without anything new to its visit.
+
+    A visit then ends at its first such page. What is new depends on the cursor
+    that the organisation's earlier visits left, so its pages are gone through in
+    turn: one short row per page, whatever its records.
+    """
+    initial = iso_instant(F.lit(C.INITIAL_CURSOR))
+    rows = found.select("fetch_id", "org", "page_no", "usable", "newest").join(order.select("fetch_id", "walk_end"), "fetch_id").join(
+        cursors.select("org", "cursor"), "org", "left"
+    ).withColumn("cursor", F.unix_micros(F.coalesce("cursor", initial)))
+
+    def in_turn(pages):
+        since, starts = int(pages["cursor"].iloc[0]), []
+        for (_, visit), read in pages.sort_values("page_no").groupby(["walk_end", "fetch_id"]):
+            starts.append((visit, since))
+            newest = since
+            for at, (number, usable, time) in enumerate(zip(read["page_no"], read["usable"], read["newest"]), 1):
+                if number != at or not usable:
+                    break  # the visit fails and leaves the cursor
+                if not time >= since:
+                    since = newest
+                    break
+                newest = max(newest, int(time))
+        return type(pages)(starts, columns=["fetch_id", "since"])
+
+    since = rows.where("page_no >= 1").groupBy("org").applyInPandas(in_turn, "fetch_id long, since long")
+    return found.join(since, "fetch_id").select(*PAGE_KEYS, "usable", F.coalesce(F.col("newest") >= F.col("since"), F.lit(False)).cast("int").alias("n_records"))
+
+
 def load_visits(lk: Lake, pages: DataFrame, clock: dt.datetime | None = None, only_changes: bool = False) -> DataFrame:
     """Load what is new in every complete visit of ``pages``; return one row per visit.
 
@@ -73,7 +102,7 @@ def load_visits(lk: Lake, pages: DataFrame, clock: dt.datetime | None = None, on
     ``loaded`` (records) and ``cursor``, the organisation's cursor afterwards.
 
     With ``only_changes`` a visit is complete at its first page that holds nothing
-    new, and ``pages`` has one visit of an organisation at most.
+    new.
     """
     spark, work = lk.spark, fresh_dir(lk.spark, "visits")
 
@@ -85,7 +114,7 @@ def load_visits(lk: Lake, pages: DataFrame, clock: dt.datetime | None = None, on
     index = stored(page_index(pages), "index")
     order, cursors = WC.walk_order(index), C.current_cursors(committed_state(lk)).withColumnRenamed("source", "org")
     if only_changes:
-        index = stored(changed_pages(pages, index, cursors), "changed")
+        index = stored(changed_pages(stored(page_changes(pages, index), "changes"), order, cursors), "changed")
     complete = W.walked_pages(index).groupBy("fetch_id").agg(F.count("*").alias("pages"))
     records = stored(
         W.walked_records(pages, index, newest=True, extra=True).select("fetch_id", "org", "id", "rec", "extra", record_time("updated_at").alias("updated_at")), "records"
@@ -169,14 +198,8 @@ def sync_orgs_from_api(spark: SparkSession, folder: str, out_root: str | None =
 def fetch_only_changes(spark: SparkSession, folder: str, out_root: str | None = None) -> DataFrame:
     """Load what changed from the API answers recorded in a lake's landing zone, reading no page beyond.
 
-    How far a visit reads depends on the cursor that the one before it left, so
-    an organisation's visits are taken in turn, those of all organisations together.
+    How far a visit reads depends on the cursor that the one before it left, see :func:`changed_pages`.
     """
     answers, out_root = read_table(configure(spark), folder, API_PAGES), out_root or fresh_dir(spark, "changes")
-    turn = F.row_number().over(Window.partitionBy("org").orderBy("walk_end", "fetch_id"))
-    turns = WC.walk_order(answers).select("fetch_id", turn.alias("turn"))
-    found = spark.createDataFrame([], "fetch_id bigint, org string, status string, pages bigint, loaded bigint")
-    for number in range(1, (turns.agg(F.max("turn")).first()[0] or 0) + 1):
-        pages = land_answers(answers.join(turns.where(F.col("turn") == number), "fetch_id", "left_semi"), out_root)
-        found = found.union(load_visits(Lake(spark, [folder, out_root]), pages, only_changes=True).drop("cursor"))
-    return found
+    pages = land_answers(answers, out_root)
+    return load_visits(Lake(spark, [folder, out_root]), pages, only_changes=True).drop("cursor")
