@@ -58,7 +58,7 @@ class BucketedTable:
         """Make ``version`` from ``previous`` by replacing the buckets ``touched`` with ``rows``."""
         index = self.index(previous) | dict.fromkeys(touched, version)
         if touched:
-            rows.select(*self.schema.names, self._bucket().alias(BUCKET)).repartition(BUCKET).write.partitionBy(BUCKET).option(
+            rows.select(*self.schema.names, self._bucket().alias(BUCKET)).hint("rebalance", F.col(BUCKET)).write.partitionBy(BUCKET).option(
                 "partitionOverwriteMode", "static"
             ).mode("overwrite").parquet(f"{self.root}/rows/v{version}")
         entries = [(b, v, self.buckets) for b, v in index.items()]
