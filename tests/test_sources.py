@@ -43,6 +43,25 @@ def test_any_number_of_strides_is_honoured():
     assert len(reader.partitions()) == 2 * 1000
 
 
+def test_many_organisations_share_tasks():
+    root = save_pages({1: "[{}]", 2: "[]"})
+    orgs = ["acme", *(f"o{n}" for n in range(1, 1000))]
+    reader = PagedApiReader({"orgs": ",".join(orgs), "url_template": "file://" + root + "/{org}/{page}.json", "strides": "2"})
+    parts = reader.partitions()
+    assert len(parts) == 2 * 100
+    rows = [(row[0], row[1]) for p in parts for row in reader.read(p)]
+    assert sorted(rows) == sorted([(org, page) for org in orgs for page in (1, 2)] + [("acme", 3)])
+
+
+def test_the_api_is_asked_once(spark):
+    root = save_pages({1: '[{"id": 1}]', 2: "[]"})
+    got = read_org_pages(spark, ["acme"], "file://" + root + "/{org}/{page}.json", 1)
+    # A later answer of the API is not seen: it would belong to another listing.
+    with open(f"{root}/acme/1.json", "w") as fh:
+        fh.write("[]")
+    assert sorted((r.page_no, r.body) for r in got.collect()) == [(1, '[{"id": 1}]'), (2, "[]")]
+
+
 def test_only_whole_lists_of_objects_are_usable(spark):
     # Made-up bodies, most of them damaged on purpose.
     usable = {"[]": 0, ' [{"id": 1}] ': 1, '[{"id": "x", "size": 1.5}, {}]': 2, '[{"id": {"a": [1]}}]': 1}

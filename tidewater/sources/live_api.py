@@ -4,8 +4,9 @@ The organisation-repositories endpoint returns up to 100 records per page,
 most recently updated first, and an empty array after the last page. The
 page count is not known in advance, so the work is split into strides: for
 ``n`` strides, partition ``i`` of an organisation fetches pages ``i+1,
-i+1+n, i+1+2n, ...`` until it reaches an empty page. Each partition runs on an
-executor; the driver only lists partitions. Rows are raw responses
+i+1+n, i+1+2n, ...`` until it reaches an empty page. Of many organisations, several
+share a partition and are read one after another, because a task costs more than a
+short listing. Each partition runs on an executor; the driver only lists partitions. Rows are raw responses
 ``(org, page_no, status, fetched_at, body)``; parse them with
 :func:`tidewater.sources.pages.parsed_records` like landed pages.
 
@@ -50,8 +51,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
+from tidewater.session import fresh_dir
+
 FORMAT = "paged_api"
 SCHEMA = "org string, page_no int, status int, fetched_at timestamp, body string, attempt int"
+#: From this many organisations on, a partition reads a stride of several.
+ORG_GROUPS = 100
 
 
 @dataclass
@@ -59,6 +64,8 @@ class PageStride(InputPartition):
     org: str
     first_page: int
     step: int
+    #: Organisations whose same stride is read after it.
+    others: tuple[str, ...] = ()
 
 
 def _fetch_file(url: str) -> tuple[int, str]:
@@ -127,28 +134,31 @@ class PagedApiReader(DataSourceReader):
         self.stops = options.get("on_failure", "fail") == "stop"
 
     def partitions(self) -> list[PageStride]:
-        return [PageStride(org, i + 1, self.strides)
-                for org in self.orgs for i in range(self.strides)]
+        groups = [self.orgs[k::ORG_GROUPS] for k in range(min(ORG_GROUPS, len(self.orgs)))]
+        return [PageStride(group[0], i + 1, self.strides, tuple(group[1:])) for group in groups for i in range(self.strides)]
 
     def read(self, partition: PageStride) -> Iterator[tuple]:
+        for org in (partition.org, *partition.others):
+            yield from self._stride(org, partition.first_page, partition.step)
+
+    def _stride(self, org: str, page: int, step: int) -> Iterator[tuple]:
         token = os.environ.get(self.token_env)
-        page = partition.first_page
         while True:
-            url = self.template.format(org=partition.org, page=page, per_page=self.per_page)
+            url = self.template.format(org=org, page=page, per_page=self.per_page)
             for attempt in range(1, self.attempts + 1):
                 status, body = _fetch_file(url) if url.startswith("file:") else _fetch_http(url, token, self.timeout)
                 good, last = is_good_answer(status, body), attempt == self.attempts
                 if not good and last and not self.stops:
                     raise RuntimeError(f"{url}: no page of records after {attempt} attempts, last status {status}")
-                yield (partition.org, page, status, dt.datetime.now(dt.timezone.utc), body, attempt)
+                yield (org, page, status, dt.datetime.now(dt.timezone.utc), body, attempt)
                 if good:
                     break
                 if last:
                     return
                 time.sleep(self.retry_wait)
-            if not has_changes(body, self.cursors.get(partition.org)):
+            if not has_changes(body, self.cursors.get(org)):
                 return
-            page += partition.step
+            page += step
 
 
 class PagedApiSource(DataSource):
@@ -188,8 +198,14 @@ def read_pages(spark: SparkSession, orgs: list[str], url_template: str, strides:
 
 def read_org_pages(spark: SparkSession, orgs: list[str], url_template: str,
                    strides: int = 4) -> DataFrame:
-    """:func:`read_pages` cut at each organisation's first empty page."""
-    return pages_until_empty(read_pages(spark, orgs, url_template, strides))
+    """:func:`read_pages` cut at each organisation's first empty page.
+
+    The API is asked once, when this is called: its answers are kept in the
+    working folder, and the result reads them from there.
+    """
+    path = fresh_dir(spark, "api-pages")
+    read_pages(spark, orgs, url_template, strides).write.parquet(path)
+    return pages_until_empty(spark.read.parquet(path))
 
 
 def pages_until_empty(responses: DataFrame) -> DataFrame:
