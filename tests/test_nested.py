@@ -41,3 +41,12 @@ def test_no_rows_and_colliding_names(spark, tmp_path):
     assert join_records(tables, "shops", df.schema).count() == 0
     with pytest.raises(ValueError, match="collide"):
         split_records(spark.createDataFrame([], "a struct<b:int>, a__b int"), "t", "1", "a__b")
+
+
+def test_loaded_rows_are_not_moved_between_partitions(spark, tmp_path):
+    df = spark.createDataFrame([(n, [n]) for n in range(90)], "id long, sizes array<int>")
+    texts = df.repartition(3).selectExpr("to_json(struct(*)) text")
+    tables = load_json_records(texts, df.schema, str(tmp_path), "shops", "7", "id")
+    for rows in tables.values():
+        assert rows.count() == 90
+        assert len(rows.inputFiles()) >= 3

@@ -27,7 +27,8 @@ def load_json_records(texts: DataFrame, kind: StructType, out_root: str, name: s
     texts.select(F.from_json("text", kind, {"mode": "FAILFAST"}).alias("record")).select("record.*").write.parquet(path)
     tables = split_records(spark.read.schema(kind).parquet(path), name, load_id, *key)
     for table, rows in tables.items():
-        write_loads(rows, table_path(out_root, table))
+        # The rows come straight from files, so they are not moved again.
+        write_loads(rows, table_path(out_root, table), shuffle=False)
     ledger = spark.range(1).select(
         F.lit(load_id).alias("load_id"), F.lit(name).alias("schema_name"), F.lit(COMPLETED).cast("bigint").alias("status"),
         F.current_timestamp().alias("inserted_at"),
