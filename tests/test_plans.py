@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import marts as M
 from tidewater.operators.upsert import latest_per_key
+from tidewater.operators.walk_cursors import admit_walk_by_walk, cursors_after
 from tidewater.plans import analytics, audit, history, ingest, marts, repos, staging
 
 
@@ -43,6 +44,20 @@ def test_latest_version_is_limited_before_the_shuffle(spark, small_lake):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_walks_are_admitted_without_reading_their_records_again_and_again(spark):
+    records = spark.createDataFrame([], "fetch_id long, org string, id long, updated_at timestamp, from_record string")
+    order = spark.createDataFrame([], "fetch_id long, org string, walk_end timestamp")
+    cursors = spark.createDataFrame([], "org string, cursor timestamp, boundary_ids array<long>")
+
+    def reads(df) -> int:
+        logical = plan_of(df, "extended").split("== Optimized Logical Plan ==")[0].split("== Analyzed Logical Plan ==")[1]
+        return sum("LogicalRDD" in line and "from_record#" in line for line in logical.splitlines())
+
+    # Once for each walk's newest record, once to admit.
+    assert reads(admit_walk_by_walk(records, order, cursors)) == 2
+    assert reads(cursors_after(records, cursors, order.select("org").distinct())) == 1
+
+
 QUERIES = [
     staging.stage_repos_append, staging.upsert_latest_per_repo, marts.mart_daily_activity,
     marts.backfill_language_mart, history.repo_version_history, history.replay_loads_in_order,

@@ -28,6 +28,7 @@ from tidewater.operators.topics import topic_lists
 from tidewater.plans.jobs import SKIPPED, WRITTEN, StepResult, report, run_marts, run_staging
 from tidewater.plans.jobs import staging_path
 from tidewater.plans.repos import committed_state
+from tidewater.sources.pages import page_index
 from tidewater.sources.tables import (
     API_PAGES, CURSOR_STATE, LOAD_LEDGER, RAW_REPO_TOPICS, RAW_REPOS, Lake, table_path,
 )
@@ -50,21 +51,19 @@ def run_load(lk: Lake, clock: dt.datetime | None = None,
     clock = clock or M.now_utc()
     now = F.lit(clock.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
     pages = lk.api_pages
-    walked = W.walked_records(pages)
+    # Bodies are parsed once to find the walks and once for their records.
+    index = page_index(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    walked = W.walked_records(pages, index)
     state = committed_state(lk)
     recs = walked.withColumn("updated_at", record_time("updated_at"))
-    advanced = None
     if cursor_per_walk:
         recs = recs.persist(StorageLevel.MEMORY_AND_DISK)
         stored = C.current_cursors(state).withColumnRenamed("source", "org")
         order = WC.walk_order(pages)
         admitted = WC.admit_walk_by_walk(recs, order, stored)
-        advanced = WC.cursors_after(
-            recs, stored, admitted.select("org").distinct()
-        ).withColumnRenamed("org", "source")
     else:
         admitted = C.admit_new(C.with_cursor(recs, state))
-    loads = LD.walk_loads(pages).persist(StorageLevel.MEMORY_AND_DISK)
+    loads = LD.walk_loads(pages, index).persist(StorageLevel.MEMORY_AND_DISK)
     rows = LD.admitted_with_loads(admitted, loads).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         # One pass materialises the admitted records; every write reads them back.
@@ -74,6 +73,10 @@ def run_load(lk: Lake, clock: dt.datetime | None = None,
         out = lk.out
         LD.write_loads(LD.root_rows(rows), table_path(out, RAW_REPOS))
         LD.write_loads(LD.child_rows(rows), table_path(out, RAW_REPO_TOPICS))
+        advanced = None
+        if cursor_per_walk:
+            # The organisations come from the stored rows, so that nothing is admitted a second time.
+            advanced = WC.cursors_after(recs, stored, rows.select("org").distinct()).withColumnRenamed("org", "source")
         new_state = LD.state_rows_for(rows, lk.cursor_state, now, advanced)
         LD.write_loads(new_state, table_path(out, CURSOR_STATE), "load_id")
         # The ledger goes last: until it is written the loads do not exist.
@@ -86,6 +89,7 @@ def run_load(lk: Lake, clock: dt.datetime | None = None,
         rows.unpersist()
         loads.unpersist()
         recs.unpersist()
+        index.unpersist()
 
 
 def loaded_records(lk: Lake) -> DataFrame:
