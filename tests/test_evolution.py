@@ -6,7 +6,7 @@ import json
 
 from conftest import rows_of
 from tidewater.operators.schemas import stored_columns
-from tidewater.plans.evolution import load_with_new_columns
+from tidewater.plans.evolution import _fields_of, load_with_new_columns
 from tidewater.sources.tables import Lake
 
 
@@ -40,3 +40,15 @@ def test_new_fields_become_columns_and_older_rows_read_null(spark, tmp_path):
     used = loaded.load_ledger.join(loaded.schema_versions, loaded.load_ledger.schema_version_hash == loaded.schema_versions.version_hash)
     assert rows_of(used.select("load_id", "version").orderBy("load_id").select("version")) == [(3,), (4,), (4,)]
     assert stored_columns(loaded.schema_versions).filter("version = 4 AND data_type IS NOT NULL").count() == 4
+
+
+def test_fields_are_found_in_parsed_records_and_each_value_is_typed_once(spark, capsys):
+    bodies = spark.createDataFrame([(1, 7, '{"a": null, "b": {"c": 1}, "d": "2025-01-01T00:00:00Z"}'), (2, 8, '{"a": 1, "d": "x"}')], "ended long, fetch_id long, body string")
+    records = bodies.selectExpr("ended", "fetch_id", "parse_json(body) AS record")
+    found = _fields_of(records, [()])
+    found.explain()
+    assert capsys.readouterr().out.count("schemaOfVariant(") == 1
+    assert rows_of(found.filter("kind != 'null'").select("name", "kind", "all_iso", "walk.fetch_id")) == [
+        ("a", "integer", False, 8), ("b", "object", False, 7), ("d", "string", False, 7),
+    ]
+    assert rows_of(_fields_of(records, [("b",)]).select("name", "kind", "walk.fetch_id")) == [("c", "integer", 7)]

@@ -22,7 +22,7 @@ from tidewater.operators.walks import walked_pages
 from tidewater.plans.repos import lake
 from tidewater.session import fresh_dir
 from tidewater.sources.pages import page_index
-from tidewater.sources.tables import LOAD_LEDGER, RAW_REPO_TOPICS, RAW_REPOS, SCHEMA_VERSIONS, table_path
+from tidewater.sources.tables import LOAD_LEDGER, RAW_REPO_TOPICS, RAW_REPOS, SCHEMA_VERSIONS, Lake, table_path
 
 EARLY_SCHEMA_VERSION = 2
 SQL_TYPES = {"bigint": "bigint", "double": "double", "bool": "boolean", "timestamp": "timestamp", "text": "string"}
@@ -48,30 +48,51 @@ class Field:
         return "bool" if self.kinds == {"boolean"} else "text"
 
 
-def _fields(bodies: DataFrame) -> tuple[list[Field], list[Field]]:
+def _fields(records: DataFrame) -> tuple[list[Field], list[Field]]:
     """The fields that have a value, merged by column name: those that become columns, and the lists.
 
-    Only one row per field reaches the driver, as many as the table has columns.
+    Each level of objects takes one pass over the records, and only one row per
+    field and type reaches the driver, about as many as the table has columns.
     """
-    values = N.record_values(bodies.withColumn("walk", F.struct(F.unix_micros("walk_end").alias("at"), "fetch_id")), "walk")
-    found = values.filter(~F.col("kind").isin("null", "object")).groupBy("names", (F.col("kind") == "array").alias("is_list")).agg(
-        F.collect_set("kind").alias("kinds"),
-        F.coalesce(F.min(F.when(F.col("kind") == "string", N.is_iso(F.col("value")))), F.lit(False)).alias("all_iso"),
-        F.min("record._key").alias("walk"),
-    )
     merged: dict[tuple[bool, str], Field] = {}
-    for r in found.collect():
-        name = N.SEPARATOR.join(N.snake_case(part) for part in r.names)
-        new = Field(name, [tuple(r.names)], set(r.kinds), r.all_iso, tuple(r.walk))
-        old = merged.get((r.is_list, name))
-        if old:
-            new = Field(name, sorted(old.paths + new.paths), old.kinds | new.kinds, old.all_iso and new.all_iso,
-                        min(old.first_walk, new.first_walk))
-        merged[r.is_list, name] = new
+    parents: list[tuple[str, ...]] = [()]
+    while parents:
+        found = _fields_of(records, parents).collect()
+        for r in found:
+            if r.kind in ("object", "null"):
+                continue
+            names, is_list = (*parents[r.parent], r.name), r.kind == "array"
+            column = N.SEPARATOR.join(N.snake_case(part) for part in names)
+            new = Field(column, [names], {r.kind}, r.all_iso, tuple(r.walk))
+            old = merged.get((is_list, column))
+            if old:
+                new = Field(column, sorted({*old.paths, names}), old.kinds | new.kinds, old.all_iso and new.all_iso,
+                            min(old.first_walk, new.first_walk))
+            merged[is_list, column] = new
+        parents = sorted((*parents[r.parent], r.name) for r in found if r.kind == "object")
     in_order = sorted(merged.items())
     return [f for (is_list, _), f in in_order if not is_list], [f for (is_list, _), f in in_order if is_list]
 
 
+def _fields_of(records: DataFrame, parents: list[tuple[str, ...]]) -> DataFrame:
+    """Per field of the objects at ``parents`` and kind of value, null included: the first walk, and whether all are ISO times."""
+    objects = F.array(*[
+        F.struct(F.lit(i).alias("parent"), F.try_variant_get("record", _json_path(names), "map<string,variant>").alias("fields"))
+        for i, names in enumerate(parents)
+    ])
+    values = records.select("ended", "fetch_id", F.explode(objects).alias("o")).select(
+        "ended", "fetch_id", "o.parent", F.explode("o.fields").alias("name", "value")
+    ).withColumn("type", N.value_type(F.col("value")))
+    # Summed up per walk first: plain keys and flags need no sorting, and few rows are left.
+    per_walk = values.groupBy("ended", "fetch_id", "parent", "name", "type").agg(
+        F.min(F.when(F.col("type") == "STRING", N.is_iso(F.col("value")))).alias("iso")
+    )
+    # Nulls stay in: a filter on the kind would be moved down to the values, where telling it costs most.
+    return per_walk.withColumn("kind", N.kind_of_type(F.col("type"))).groupBy("parent", "name", "kind").agg(
+        F.coalesce(F.min("iso"), F.lit(False)).alias("all_iso"), F.min(F.struct("ended", "fetch_id")).alias("walk")
+    )
+
+
 def _json_path(names: tuple[str, ...]) -> str:
     return "$" + "".join(f'["{name}"]' if "'" in name else f"['{name}']" for name in names)
 
@@ -110,22 +131,30 @@ def load_with_new_columns(spark: SparkSession, folder: str, out_root: str | None
     repeated run replaces what an interrupted one left.
     """
     lk = lake(spark, folder)
-    spark, out_root = lk.spark, out_root or fresh_dir(lk.spark, "new-columns")
-    read = walked_pages(page_index(lk.api_pages)).select("page_id")
-    ends = walk_order(lk.api_pages).select("fetch_id", "walk_end")
-    bodies = lk.api_pages.select("page_id", "fetch_id", "body").join(read, "page_id", "left_semi").join(ends, "fetch_id")
+    index = page_index(lk.api_pages).persist()
+    ends = walk_order(lk.api_pages).select("fetch_id", F.unix_micros("walk_end").alias("ended"))
+    loads = LD.walk_loads(lk.api_pages, index).join(ends, "fetch_id")
+    bodies = lk.api_pages.select("page_id", "fetch_id", "body").join(walked_pages(index).select("page_id"), "page_id", "left_semi")
+    # Parsed once; the search for fields and every table written read the parsed records.
+    records = bodies.join(loads.select("fetch_id", "ended", F.col("load_id").alias("_load_id")), "fetch_id").select(
+        "fetch_id", "ended", "page_id", "_load_id", F.posexplode(F.try_parse_json("body").cast("array<variant>")).alias("position", "record")
+    ).withColumn("_row_id", N.row_id("_load_id", "page_id", "position")).persist()
+    try:
+        return _load_records(lk, out_root or fresh_dir(lk.spark, "new-columns"), stored_version, records, loads)
+    finally:
+        records.unpersist()
+        index.unpersist()
+
+
+def _load_records(lk: Lake, out_root: str, stored_version: int, records: DataFrame, loads: DataFrame) -> DataFrame:
+    spark = lk.spark
     base = lk.schema_versions.filter(F.col("version") == stored_version).first()
     stored = {c: d.get("data_type") for c, d in json.loads(base.schema)["tables"][RAW_REPOS]["columns"].items()}
-    fields, lists = _fields(bodies)
+    fields, lists = _fields(records)
     types = {f.column: stored.get(f.column) or f.data_type for f in fields}
     typed = [f for f in fields if not stored.get(f.column)]
     versions = _schema_versions(base, typed, types)
 
-    loads = LD.walk_loads(lk.api_pages).join(ends, "fetch_id")
-    records = bodies.select(
-        "fetch_id", "page_id", F.posexplode(F.try_parse_json("body").cast("array<variant>")).alias("position", "record")
-    ).join(loads.select("fetch_id", F.col("load_id").alias("_load_id")), "fetch_id")
-    records = records.withColumn("_row_id", N.row_id("_load_id", "page_id", "position"))
     if fields:
         LD.write_loads(records.select("_row_id", "_load_id", *[
             F.coalesce(*[_value(p, SQL_TYPES[types[f.column]]) for p in f.paths]).alias(f.column) for f in fields
@@ -146,7 +175,7 @@ def load_with_new_columns(spark: SparkSession, folder: str, out_root: str | None
     ).withColumn("inserted_at", now)
     LD.write_loads(new_versions, table_path(out_root, SCHEMA_VERSIONS), "version_hash")
     # A load is read with the newest schema that it or an earlier walk stored.
-    ended, schema_hash = F.unix_micros("walk_end"), F.lit(base.version_hash)
+    ended, schema_hash = F.col("ended"), F.lit(base.version_hash)
     for (at, walk), (_, digest, _) in sorted(versions.items()):
         since = (ended > at) | ((ended == at) & (F.col("fetch_id") >= walk))
         schema_hash = F.when(since, digest).otherwise(schema_hash)
